@@ -66,8 +66,8 @@ PASSTHROUGH_COLUMNS = ["GDPRConsent", "dontTrack", "genderBool", "clearPrice", "
                        "actualResponseStatus"]
 # Columns whose empty string counts as missing for encoding.
 BLANK_AS_NULL = ("dealId",)
-# Largest vocabulary joined by broadcast; larger ones are joined by shuffling.
-BROADCAST_VOCABULARY = 200_000
+# Largest vocabulary applied as an in-memory lookup shipped to every task; larger ones are joined by shuffling.
+BROADCAST_VOCABULARY = 100_000
 
 
 def category_value(column: str) -> Column:
@@ -157,13 +157,11 @@ def unseen_values(split_df: DataFrame, columns: Sequence[tuple[str, str]] = ENCO
     )
 
 
-def _index_column(df: DataFrame, vocab: DataFrame, column: str, prefix: str, k: int) -> DataFrame:
+def index_column(df: DataFrame, vocab: DataFrame, column: str, prefix: str, k: int) -> DataFrame:
     """Add `<prefix>__idx`: the value's vocabulary position, or `k` for NULL and unseen values."""
     lookup = vocab.where(F.col("column") == F.lit(prefix)).select(
         F.col("value").alias(f"{prefix}__v"), F.col("index").alias(f"{prefix}__i")
     )
-    if k <= BROADCAST_VOCABULARY:
-        lookup = F.broadcast(lookup)
     key = category_value(column).alias(f"{prefix}__v")
     joined = df.withColumn(f"{prefix}__v", key).join(lookup, f"{prefix}__v", "left")
     meta = {"ml_attr": {"type": "nominal", "num_vals": k + 1, "name": f"{prefix}__idx"}}
@@ -171,16 +169,57 @@ def _index_column(df: DataFrame, vocab: DataFrame, column: str, prefix: str, k:
     return joined.select("*", idx).drop(f"{prefix}__v", f"{prefix}__i")
 
 
+def _labels(vocab: DataFrame, prefixes: Sequence[str]) -> dict[str, list[str]]:
+    """Vocabulary values of small columns, in index order (bounded by BROADCAST_VOCABULARY each)."""
+    rows = vocab.where(F.col("column").isin(list(prefixes))).select("column", "value", "index").collect()
+    out: dict[str, list] = {p: [] for p in prefixes}
+    for r in rows:
+        out[r["column"]].append((r["index"], r["value"]))
+    return {p: [v for _, v in sorted(pairs)] for p, pairs in out.items()}
+
+
+def index_columns(df: DataFrame, vocab: DataFrame, sizes: dict[str, int],
+                  columns: Sequence[tuple[str, str]] = ENCODED_COLUMNS) -> DataFrame:
+    """Add `<prefix>__idx` (vocabulary position, `k` for NULL or unseen) for every encoded column.
+
+    Vocabularies up to BROADCAST_VOCABULARY values are applied by MLlib
+    StringIndexerModels built from the fitted labels (a JVM hash lookup, shipped
+    with the task); larger ones are joined by shuffling.
+    """
+    from pyspark.ml.feature import StringIndexerModel
+
+    small = [(c, p) for c, p in columns if 0 < sizes[p] <= BROADCAST_VOCABULARY]
+    out = df
+    if small:
+        labels = _labels(vocab, [p for _, p in small])
+        out = out.select("*", *[category_value(c).alias(f"{p}__s") for c, p in small])
+        for _, p in small:
+            indexer = StringIndexerModel.from_labels(labels[p], inputCol=f"{p}__s", outputCol=f"{p}__idx",
+                                                     handleInvalid="keep")
+            out = indexer.transform(out)
+        out = out.drop(*[f"{p}__s" for _, p in small])
+    for c, p in columns:
+        if (c, p) in small:
+            continue
+        out = index_column(out, vocab, c, p, sizes[p])
+    # Declare each index as nominal with k + 1 values (the last meaning NULL or unseen).
+    declared = {
+        f"{p}__idx": F.col(f"{p}__idx").alias(
+            f"{p}__idx", metadata={"ml_attr": {"type": "nominal", "num_vals": sizes[p] + 1, "name": f"{p}__idx"}}
+        )
+        for _, p in columns
+    }
+    return out.withColumns(declared)
+
+
 def one_hot(df: DataFrame, vocab: DataFrame, sizes: dict[str, int],
             columns: Sequence[tuple[str, str]] = ENCODED_COLUMNS, keep: Sequence[str] = PASSTHROUGH_COLUMNS) -> DataFrame:
     """`keep` columns followed by one `<prefix>_oneHotEncoded` sparse vector per encoded column.
 
-    Widths come from `sizes` (declared as column metadata), so fitting the
+    Widths are `k + 1` and come from the indexers' metadata, so fitting the
     encoder reads no data.
     """
-    out = df
-    for c, p in columns:
-        out = _index_column(out, vocab, c, p, sizes[p])
+    out = index_columns(df, vocab, sizes, columns)
     enc = OneHotEncoder(
         inputCols=[f"{p}__idx" for _, p in columns],
         outputCols=[f"{p}_oneHotEncoded" for _, p in columns],
