@@ -350,3 +350,18 @@ def fit_response_status(spark: SparkSession, root: str, max_iter: int = 50) -> D
         F.sum("p").cast("long").alias("predicted_rows"),
         F.sum("c").cast("long").alias("correct"),
     )
+
+
+def latest_request_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> RequestModel:
+    """The most recent request model stored by the daily retraining; one is trained if none is stored."""
+    base = f"{job_dir(spark, 'models')}/request_model"
+    try:
+        latest = spark.read.parquet(f"{base}/as_of=*/metrics").agg(F.max("as_of")).first()[0]
+    except Exception:
+        latest = None
+    if latest is None:
+        as_of = next_day_after_log(spark, root)
+        retrain(spark, root, as_of, epochs=epochs, force=True)
+    else:
+        as_of = latest.isoformat()
+    return RequestModel.load(spark, _model_path(spark, as_of))

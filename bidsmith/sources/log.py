@@ -63,13 +63,17 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGES_DDL).parquet(path)
 
 
-def read_message_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Raw message-topic records as a stream from a folder (or file) of Parquet files.
+def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Raw message-topic records as a stream of the Parquet files arriving in `folder`.
 
-    A broker source (`format("kafka")`) yields the same columns and can be used in
-    its place; the landing logic only relies on the record layout.
+    `file_glob` restricts the files taken.  A broker source (`format("kafka")`)
+    yields the same columns and can be used in its place; the landing logic only
+    relies on the record layout.
     """
     reader = spark.readStream.schema(MESSAGES_DDL)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
