@@ -365,3 +365,28 @@ def latest_request_model(spark: SparkSession, root: str, epochs: int = DEFAULT_E
     else:
         as_of = latest.isoformat()
     return RequestModel.load(spark, _model_path(spark, as_of))
+
+
+def append_days(spark: SparkSession, root: str, days: Sequence[str], path: str) -> DataFrame:
+    """Build the bid table of each landed day into a day-partitioned table at `path`.
+
+    Duplicates are removed within a day.  Each day replaces only its own
+    partition (dynamic partition overwrite), so days may come in any order and
+    a rerun of a day leaves the others untouched.
+    """
+    from bidsmith.schema import BID_TABLE_COLUMNS, BID_TABLE_DDL
+
+    log = T.bid_input(spark, root)
+    for day in days:
+        rows = B.bid_table(log.where(F.col("day") == F.lit(day))).withColumn("day", F.lit(day))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return spark.read.schema(BID_TABLE_DDL + ", day string").parquet(path).select(*BID_TABLE_COLUMNS, "day")
+
+
+def append_daily_bids(spark: SparkSession, root: str, days: Sequence[str] | None = None) -> DataFrame:
+    """The day-partitioned bid table after appending every landed day (the last one twice, as a rerun)."""
+    if days is None:
+        days = [r[0] for r in T.auction_log(spark, root, ["day"]).select("day").distinct().collect()]
+        days = sorted(days) + sorted(days)[-1:]
+    path = f"{job_dir(spark, 'append_daily_bids', unique=True)}/bids"
+    return append_days(spark, root, days, path)

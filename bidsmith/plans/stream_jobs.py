@@ -39,7 +39,7 @@ def land(spark: SparkSession, root: str, folder: str) -> tuple[str, str]:
 def land_auction_events(spark: SparkSession, root: str) -> DataFrame:
     """Valid messages landed as log rows, partitioned by the UTC day and hour of the broker time."""
     landed, _ = land(spark, root, job_dir(spark, "land_auction_events", unique=True))
-    return spark.read.parquet(landed).select(*L.LANDED_COLUMNS)
+    return L.read_landed(spark, landed).select(*L.LANDED_COLUMNS)
 
 
 def malformed_message_report(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def replay_message_range(spark: SparkSession, root: str, partition: int = 0, fir
         ).first()["q"]
         first, last = (q[0], q[1]) if q else (0, -1)
     L.replay_range(spark, msgs, partition, first, last, landed, quarantine)
-    return spark.read.parquet(landed).select(*L.LANDED_COLUMNS)
+    return L.read_landed(spark, landed).select(*L.LANDED_COLUMNS)
 
 
 def _ok_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsmith.schema import LANDED_COLUMNS, MESSAGE_FIELDS_DDL, ddl_names
+from bidsmith.schema import LANDED_COLUMNS, LANDED_DDL, MESSAGE_FIELDS_DDL, ddl_names
 
 KEY = ["topic", "partition", "offset"]
+QUARANTINE_DDL = "topic string, partition int, offset bigint, reason string, value binary, day string, hour int"
 # Declared string fields, at the top level and inside a bid, whose value must be a JSON string.
 TOP_STRING_FIELDS = [
     "eventType", "winnerBidderGroup", "age", "gender", "auctionType", "connectionType", "inventoryType",
@@ -77,15 +78,23 @@ def quarantine_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason") != "ok").select(*KEY, "reason", "value", "day", "hour")
 
 
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The landed table under its declared schema (partition values stay text and int)."""
+    return spark.read.schema(LANDED_DDL).parquet(path)
+
+
 def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, key: list[str] = KEY,
-                      parts: list[str] = ["day", "hour"], replace_keys: DataFrame | None = None) -> None:
+                      parts: list[str] = ["day", "hour"], replace_keys: DataFrame | None = None,
+                      schema: str | None = None) -> None:
     """Replace, in the `parts` partitions that `rows` or `replace_keys` touch, every row whose key is
     in `replace_keys` (default: the keys of `rows`) by `rows`; other partitions stay as they are.
     """
     replace_keys = (replace_keys if replace_keys is not None else rows).select(*key, *parts)
     rows = rows.checkpoint(eager=True)
     try:
-        existing = spark.read.parquet(path)
+        reader = spark.read.schema(schema) if schema else spark.read
+        existing = reader.parquet(path)
+        existing.limit(1).collect()
     except Exception:
         existing = None
     if existing is not None and existing.columns:
@@ -110,8 +119,8 @@ def land_batch(spark: SparkSession, messages: DataFrame, landed_path: str, quara
     """Validate one batch of messages and upsert its landed and quarantined rows."""
     parsed = parse_messages(messages).checkpoint(eager=True)
     keys = replace_keys if replace_keys is not None else parsed.select(*KEY, "day", "hour")
-    upsert_partitions(spark, landed_rows(parsed), landed_path, replace_keys=keys)
-    upsert_partitions(spark, quarantine_rows(parsed), quarantine_path, replace_keys=keys)
+    upsert_partitions(spark, landed_rows(parsed), landed_path, replace_keys=keys, schema=LANDED_DDL)
+    upsert_partitions(spark, quarantine_rows(parsed), quarantine_path, replace_keys=keys, schema=QUARANTINE_DDL)
 
 
 def start_landing(spark: SparkSession, stream: DataFrame, landed_path: str, quarantine_path: str,
