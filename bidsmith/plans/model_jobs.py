@@ -316,7 +316,7 @@ def feature_ablation(spark: SparkSession, root: str, groups: dict[str, list[str]
     return spark.createDataFrame(out, "variant string, test_rows bigint, mae double, mse double")
 
 
-def fit_response_status(spark: SparkSession, root: str, max_iter: int = 50) -> DataFrame:
+def fit_response_status(spark: SparkSession, root: str, max_iter: int = 30) -> DataFrame:
     """Multinomial classifier of the response status from pre-auction features, scored on the hash-split test rows."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -334,8 +334,10 @@ def fit_response_status(spark: SparkSession, root: str, max_iter: int = 50) -> D
     encoded = encoded.select("split", "label", *[F.col(c).cast("double").alias(c) for c in dense],
                              *[f"{p}_oneHotEncoded" for _, p in cols])
     assembled = VectorAssembler(inputCols=[*dense, *[f"{p}_oneHotEncoded" for _, p in cols]],
-                                outputCol="features").transform(encoded)
-    lr = LogisticRegression(maxIter=max_iter, regParam=1e-4, family="multinomial")
+                                outputCol="features").transform(encoded).select("split", "label", "features")
+    assembled = assembled.checkpoint(eager=True)
+    # Strong shrinkage: with few complete rows and wide one-hot inputs the class priors must dominate.
+    lr = LogisticRegression(maxIter=max_iter, regParam=0.1, family="multinomial")
     clf = lr.fit(assembled.where(F.col("split") == "train"))
     pred = clf.transform(assembled.where(F.col("split") == "test")).select(
         F.col("label").cast("int").alias("truth"), F.col("prediction").cast("int").alias("pred")
