@@ -133,11 +133,13 @@ def byte_votes(p: dict[str, np.ndarray], texts: pa.ChunkedArray) -> np.ndarray:
 
 
 def train(docs: DataFrame, text_col: str, lang_col: str) -> tuple[list[str], dict[str, np.ndarray]]:
-    """Languages and network, from a bounded sample of labelled rows (the lowest hashes of the text)."""
-    rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = rows.select(F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("order"),
-                       F.slice(F.array_distinct(F.split(F.lower(text_col), r"\s+")), 1, SAMPLE_WORDS).alias("words"))
-    sample = rows.orderBy("order", "lang").limit(SAMPLE_DOCUMENTS).collect()
+    """Languages and network, from a bounded sample of labelled rows (picked by a hash of the row)."""
+    rows = docs.where(F.col(lang_col).isNotNull())
+    share = SAMPLE_DOCUMENTS / max(1, rows.count())
+    picked = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)), F.lit(1 << 30)) < share * (1 << 30)
+    words = F.slice(F.array_distinct(F.split(F.lower(text_col), r"\s+")), 1, SAMPLE_WORDS)
+    sample = rows.where(picked & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), words.alias("words"))
+    sample = sample.limit(SAMPLE_DOCUMENTS).collect()
     pairs = [(w.encode(), r.lang) for r in sample for w in r.words if w]
     if not pairs:
         raise ValueError("language identification needs labelled texts to learn from")

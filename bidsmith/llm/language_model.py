@@ -80,6 +80,7 @@ class Automaton:
         A context is as frequent as any longer one that ends in it, so every state's
         next shorter suffix is a state, too: the end of its failure arc.
         """
+        self.arcs = arcs
         seen = np.unique(arcs["byte"])
         self.symbol = np.full(256, len(seen), np.int64)
         self.symbol[seen] = np.arange(len(seen))
@@ -109,6 +110,10 @@ class Automaton:
         for _ in range(ORDER - 1):
             self.start = self.next[self.start, self.symbol[END[0]]]
 
+    def __reduce__(self):
+        """Travel as arcs: tasks build the much larger tables themselves, once per worker."""
+        return Automaton, (self.arcs,)
+
     def score(self, texts: list[bytes]) -> np.ndarray:
         """log10 probability of each text.
 
@@ -146,7 +151,8 @@ def train(texts: DataFrame) -> Automaton:
     total = kept.where("length = 0").select(F.col("seen").alias("total"))
     kept = kept.crossJoin(F.broadcast(total)).where(F.col("seen") >= F.col("total") * MIN_SHARE)
     table = arcs.join(F.broadcast(kept.select("length", "context")), ["length", "context"]).toArrow()
-    return Automaton({c: table.column(c).to_numpy() for c in ("length", "context", "byte", "n")})
+    types = {"length": np.uint8, "context": np.int64, "byte": np.uint8, "n": np.float32}
+    return Automaton({c: table.column(c).to_numpy().astype(t) for c, t in types.items()})
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
