@@ -167,11 +167,13 @@ LABELLED = (
 SENTENCE = "Some words of a plain sentence that says one thing and then ends. "
 
 
-def fit(pages: tuple[str, ...] = LABELLED, rounds: int = 250, rate: float = 0.15, decay: float = 0.002):
+def fit(pages: tuple[str, ...] = LABELLED, rounds: int = 120, rate: float = 0.15, decay: float = 0.002):
     """Weights and pair potentials that make the labels likely; the gradient needs exact marginals only."""
-    # Content often has names that say nothing, so half of the pages lack them, within a plain wrapper.
-    plain = [f'<div class="wrapper"><div>{re.sub(r"( keep)[^>]*>", r"\1>", p)}</div></div>' for p in pages]
-    trees = [parse(p.replace("~", SENTENCE * k)) for p in (*pages, *plain) for k in (1, 4)]
+    # Many pages tell by tags or by names alone: variants lack the names of content, or all telling tags.
+    unnamed = [re.sub(r"( keep)[^>]*>", r"\1>", p) for p in pages]
+    untagged = [re.sub(r"<(/?)(?:nav|header|footer|aside|section|form|main|article)\b", r"<\1div", p) for p in (*pages, *unnamed)]
+    wrapped = [f'<div class="wrapper"><div class="page">{p}</div></div>' for p in (*unnamed, *untagged)]
+    trees = [parse(p.replace("~", SENTENCE * k)) for p in (*pages, *untagged, *wrapped) for k in (1, 4)]
     trees = [(t, [features(e) for e in t], [int(e.labelled) for e in t]) for t in trees]
     weights: dict[str, float] = {k: 0.0 for _, found, _ in trees for f in found for k in f}
     pair = [0.0] * 4
@@ -179,10 +181,10 @@ def fit(pages: tuple[str, ...] = LABELLED, rounds: int = 250, rate: float = 0.15
         for tree, found, label in trees:
             own = [sum(weights[k] * v for k, v in f.items()) for f in found]
             prob, joint = marginals(tree, own, pair)
-            for i in range(1, len(tree)):
+            for i in range(len(tree)):
                 for k, v in found[i].items():
                     weights[k] += rate * ((label[i] - prob[i]) * v - decay * weights[k])
-                for s in range(4):
+                for s in range(4) if i else ():
                     pair[s] += rate / 10 * ((2 * label[tree[i].parent] + label[i] == s) - joint[i][s] - decay * pair[s])
     return weights, pair
 
