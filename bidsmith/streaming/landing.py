@@ -83,6 +83,13 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_DDL).parquet(path)
 
 
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(path, "*=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, key: list[str] = KEY,
                       parts: list[str] = ["day", "hour"], replace_keys: DataFrame | None = None,
                       schema: str | None = None) -> None:
@@ -91,13 +98,9 @@ def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, key: list
     """
     replace_keys = (replace_keys if replace_keys is not None else rows).select(*key, *parts)
     rows = rows.checkpoint(eager=True)
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        existing = reader.parquet(path)
-        existing.limit(1).collect()
-    except Exception:
-        existing = None
-    if existing is not None and existing.columns:
+    # Only a table without partitions counts as new; any error while reading one must stop the batch.
+    if _has_partitions(spark, path):
+        existing = (spark.read.schema(schema) if schema else spark.read).parquet(path)
         touched = rows.select(*parts).union(
             existing.join(replace_keys.select(*key).distinct(), key, "left_semi").select(*parts)
         ).distinct()

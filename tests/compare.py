@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 
 import numpy as np
 import pandas as pd
 
 
+def tables_dir(sf: str = "sf0.01") -> str:
+    """Folder of the tables at one scale, under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None

@@ -10,11 +10,6 @@ sys.path.insert(0, str(ROOT))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
-def data_dir(sf: str = "sf0.01") -> str:
-    """Folder of the tables at one scale, under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -39,8 +34,10 @@ def spark():
 def duck():
     import duckdb
 
+    from compare import tables_dir
+
     con = duckdb.connect()
-    root = data_dir()
+    root = tables_dir()
     for t in ("auction_log", "ad_networks", "auction_messages"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con

@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same_rows
-from conftest import data_dir
+from compare import assert_same_rows, tables_dir
 
 from bidsmith.plans import bid_queries
 from bidsmith.plans.sql import available, reference_sql
@@ -20,6 +19,6 @@ def _query(name):
 
 @pytest.mark.parametrize("name", [n for n in available() if _query(n) is not None])
 def test_matches_reference(spark, duck, name):
-    got = _query(name)(spark, data_dir()).toPandas()
+    got = _query(name)(spark, tables_dir()).toPandas()
     want = duck.execute(reference_sql(name)).df()
     assert_same_rows(got, want)
