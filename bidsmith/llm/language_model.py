@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bidsmith.llm.blocks import text_blocks
 from bidsmith.llm.words import Lookup, hash_words, slices, split_words
 
-ORDER = 7
+ORDER = 6
 MIN_SHARE = 3e-6
 # Closes every text and precedes its first byte; no word holds it.
 END = b"\n"
