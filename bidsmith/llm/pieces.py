@@ -33,10 +33,17 @@ WAYS = 2
 # Exponent of the rank law that gives pieces their weights; higher values sample closer to the best.
 SHARPNESS = 2.0
 _KEPT_WORDS = 500_000
+_WORDS_AT_ONCE = 20_000
+# Stands behind each word; no character has this number.
+_END = 0x1FFFFF
 # A space and what follows it; words beyond 48 characters are cut.
 _WORD = re.compile(" ?[^ ]{1,48}| ")
 
 
+def _utf8_length(codes: np.ndarray) -> np.ndarray:
+    return 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+
+
 class Vocabulary:
     """Pieces with their log-weights, and the prepared words of the texts read so far."""
 
@@ -49,67 +56,108 @@ class Vocabulary:
         self.byte = {i: int(self.text[i][3:5], 16) for i in ids if model.is_byte(i)}
         self.of_byte = {b: i for i, b in self.byte.items()}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.pieces = {self.text[i]: ((i,), -SHARPNESS * float(np.log(rank + 10))) for rank, i in enumerate(plain)
-                       if len(self.text[i]) <= LONGEST and " " not in self.text[i][1:]}
-        # The longest piece that begins with two given characters.
-        self.longest: dict[str, int] = {}
-        for piece in self.pieces:
-            self.longest[piece[:2]] = max(len(piece), self.longest.get(piece[:2], 0))
-        self.byte_weight = -SHARPNESS * float(np.log(len(plain) + 10))
+        # The pieces as a tree of characters: `step` holds node << 21 | character in order, `node` where each leads.
+        nodes, ends = {}, {}
+        for rank, i in enumerate(plain):
+            if len(self.text[i]) <= LONGEST and " " not in self.text[i][1:]:
+                at = 0
+                for char in self.text[i]:
+                    at = nodes.setdefault(at << 21 | ord(char), len(nodes) + 1)
+                ends[at] = i, SHARPNESS * float(np.log(rank + 10))
+        self.step = np.array(sorted(nodes), np.int64)
+        self.node = np.array([nodes[s] for s in self.step.tolist()], np.int64)
+        self.piece, self.cost = np.full(len(nodes) + 1, -1, np.int32), np.full(len(nodes) + 1, np.inf)
+        for at, (i, cost) in ends.items():
+            self.piece[at], self.cost[at] = i, cost
+        self.byte_cost = SHARPNESS * float(np.log(len(plain) + 10))
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.prob, self.begin, self.size, self.ids = array("d"), array("q"), array("q"), array("i")
 
-    def cuts(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The likeliest segmentations of a word, best first, with their log-weights."""
-        n, pieces, longest = len(word), self.pieces, self.longest
-        # Per place, rising cost: cost, ids of the first piece, place after it, and rank of the way on from there.
-        best: list[list[tuple]] = [[] for _ in range(n)] + [[(0.0, (), n, 0)]]
-        for i in range(n - 1, -1, -1):
-            ways = []
-            for k in range(i + 1, min(n, i + longest.get(word[i : i + 2], 1)) + 1):
-                piece = pieces.get(word[i:k])
-                if piece is None:
-                    if k > i + 1:
-                        continue
-                    raw = word[i].encode()  # characters without a piece are spelled in bytes
-                    piece = tuple(self.of_byte[b] for b in raw), len(raw) * self.byte_weight
-                ids, cost = piece[0], -piece[1]
-                for rank, way in enumerate(best[k]):
-                    ways.append((cost + way[0], ids, k, rank))
-            ways.sort()
-            best[i] = ways[:WAYS]
-        found = []
-        for way in best[0]:
-            cost, ids, step = way[0], (), way
-            while step[1]:
-                ids += step[1]
-                step = best[step[2]][step[3]]
-            found.append((-cost, ids))
-        return found
-
-    def prepare(self, word: str) -> int:
-        """Number of a word; its segmentations and their probabilities go into the tables."""
-        found = self.known[word] = len(self.known)
-        ways = self.cuts(word)
-        odds = [np.e ** (w - ways[0][0]) for w, _ in ways]
-        for k in range(WAYS):
-            self.prob.append(odds[k] / sum(odds) if k < len(ways) else 0.0)
-            self.begin.append(len(self.ids))
-            self.size.append(len(ways[k][1]) if k < len(ways) else 0)
-            self.ids.extend(ways[k][1] if k < len(ways) else ())
-        return found
+    def learn(self, texts: list[str]) -> None:
+        """Prepare the words of some texts, all at once."""
+        if len(self.known) > _KEPT_WORDS:
+            self.forget()
+        new: set[str] = set()
+        for text in texts:
+            new.update(_WORD.findall(" " + text))
+        words = sorted(new - self.known.keys(), key=lambda w: (-len(w), w))
+        for i in range(0, len(words), _WORDS_AT_ONCE):
+            self.prepare(words[i : i + _WORDS_AT_ONCE])
+
+    def arcs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per place and length, the piece that begins there and its cost.
+
+        A character without a piece is spelled in bytes: its entry is -1 - character.
+        """
+        piece, cost = np.zeros((len(codes), LONGEST), np.int32), np.full((len(codes), LONGEST), np.inf)
+        at, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for k in range(LONGEST):
+            inside = at + k < len(codes)
+            at, node = at[inside], node[inside]
+            step = node << 21 | codes[at + k]
+            found = np.minimum(np.searchsorted(self.step, step), len(self.step) - 1)
+            fits = self.step[found] == step
+            at, node = at[fits], self.node[found[fits]]
+            piece[at, k], cost[at, k] = self.piece[node], self.cost[node]
+        bare = np.flatnonzero(np.isinf(cost[:, 0]) & (codes != _END))
+        piece[bare, 0], cost[bare, 0] = -1 - codes[bare], _utf8_length(codes[bare]) * self.byte_cost
+        return piece, cost
+
+    def prepare(self, words: list[str]) -> None:
+        """Number new words, longest first; their likeliest segmentations and the odds of these go into the tables."""
+        codes = np.frombuffer(" ".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        length = np.array([len(w) for w in words])
+        end = np.cumsum(length + 1) - 1
+        codes[end] = _END
+        piece, cost = self.arcs(codes)
+        # From the end of all words at once: the costs of the best ways on from each place, and their first steps.
+        best, pick = np.full((len(codes) + LONGEST, WAYS), np.inf), np.zeros((len(codes), WAYS), np.int64)
+        best[end, 0] = 0.0
+        for back in range(1, int(length[0]) + 1):
+            at = end[: np.searchsorted(-length, -back, side="right")] - back
+            reach = np.arange(min(back, LONGEST))
+            ways = (cost[at, : len(reach), None] + best[at[:, None] + reach + 1]).reshape(len(at), -1)
+            row = np.arange(len(at))
+            for rank in range(min(WAYS, ways.shape[1])):
+                pick[at, rank] = chosen = ways.argmin(axis=1)
+                best[at, rank] = ways[row, chosen]
+                ways[row, chosen] = np.inf
+        first = best[end - length]
+        odds = np.exp(first[:, :1] - first)
+        # Follow the steps of every way; a way's pieces come out in order.
+        way = np.flatnonzero(np.isfinite(first).ravel())
+        at, rank, ways, ids = (end - length)[way // WAYS], way % WAYS, [], []
+        while len(way):
+            step = pick[at, rank]
+            ways.append(way)
+            ids.append(piece[at, step // WAYS])
+            at, rank = at + step // WAYS + 1, step % WAYS
+            going = codes[at] != _END
+            way, at, rank = way[going], at[going], rank[going]
+        ways, ids = np.concatenate(ways), np.concatenate(ids)
+        order = np.argsort(ways, kind="stable")
+        ways, ids = ways[order], ids[order]
+        bare = ids < 0
+        if bare.any():
+            times = np.where(bare, _utf8_length(-1 - ids), 1)
+            spelled = np.frombuffer("".join(map(chr, (-1 - ids[bare]).tolist())).encode(), np.uint8)
+            ways, ids, bare = np.repeat(ways, times), np.repeat(ids, times), np.repeat(bare, times)
+            ids[bare] = [self.of_byte[b] for b in spelled.tolist()]
+        size = np.bincount(ways, minlength=len(words) * WAYS)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.prob.frombytes((odds / odds.sum(axis=1, keepdims=True)).tobytes())
+        self.begin.frombytes((len(self.ids) + np.cumsum(size) - size).astype(np.int64).tobytes())
+        self.size.frombytes(size.astype(np.int64).tobytes())
+        self.ids.frombytes(ids.astype(np.int32).tobytes())
 
     def encode(self, text: str, seed: int, samples: int) -> list[tuple[np.ndarray, float, float]]:
-        """Up to `samples` distinct segmentations: piece ids, log-probability and inclusion probability."""
+        """Up to `samples` distinct segmentations of a learnt text: piece ids, log-probability and inclusion probability."""
         if not text:
             return [(np.zeros(0, np.int32), 0.0, 1.0)]
-        if len(self.known) > _KEPT_WORDS:
-            self.forget()
-        known = self.known
-        words = np.array([known[w] if w in known else self.prepare(w) for w in _WORD.findall(" " + text)])
+        words = np.array([self.known[w] for w in _WORD.findall(" " + text)])
         prob = np.frombuffer(self.prob).reshape(-1, WAYS)[words]
         reach, rng, rows = np.cumsum(prob, axis=1), np.random.default_rng(seed), np.arange(len(words))
         heap, drawn = [(-rng.gumbel(), 0, 0, (), None)], []
@@ -177,7 +225,9 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, samples: int =
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(i, 500), []
-                for key, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                texts = part.column("text").to_pylist()
+                words.learn([text for text in texts if text])
+                for key, text in zip(part.column("id").to_pylist(), texts):
                     seed = xxhash.xxh64_intdigest(f"{key}|{text}")
                     rows += [(key, k, *found) for k, found in enumerate(words.encode(text or "", seed, samples), 1)]
                 key, k, ids, logp, inclusion = zip(*rows)

@@ -66,6 +66,7 @@ def test_pieces(spark):
     assert len({(r.doc_id, tuple(r.pieces)) for r in found}) == len(found) > len(texts)
     # The first draw follows the lattice's probabilities.
     words = vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words.learn(["the cat"])
     draws = [words.encode("the cat", seed, 1)[0] for seed in range(4000)]
     likely = [d for d in draws if len(d[0]) == min(len(x[0]) for x in draws)]
     assert abs(len(likely) / 4000 - np.exp(likely[0][1])) < 0.03
