@@ -20,7 +20,7 @@ from bidsmith.operators import sampling as S
 from bidsmith.operators import scaling as SC
 from bidsmith.operators.profile import drop_incomplete
 from bidsmith.plans import tables as T
-from bidsmith.session import job_dir
+from bidsmith.session import job_dir, path_exists
 from bidsmith.sources.log import scan_last_days
 
 # Scalar inputs of the full bid model, scaled with training statistics.
@@ -65,7 +65,7 @@ def prepare(spark: SparkSession, root: str, as_of: str | None = None, days: int
     keep = ["split", *extra, *E.PASSTHROUGH_COLUMNS]
     encoded = enc.transform(split, keep=keep)
     suffix = "-".join(extra) if extra else "encoded"
-    out = f"{job_dir(spark, 'prepare_training_data')}/as_of={as_of}/days={days}/{suffix}"
+    out = f"{job_dir(spark, 'prepare_training_data', tables=root)}/as_of={as_of}/days={days}/{suffix}"
     encoded.write.mode("overwrite").partitionBy("split").parquet(out)
     return spark.read.parquet(out).select(*keep, *VECTOR_COLUMNS)
 
@@ -108,7 +108,7 @@ def _scored_test(prepared: DataFrame, model: BidPriceModel, extra: Sequence[str]
 def train_bid_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
     """Per-epoch training and validation error of the bid-price network (saved as a table)."""
     _, _, history = _trained(spark, root, epochs)
-    path = f"{job_dir(spark, 'train_bid_model')}/history"
+    path = f"{job_dir(spark, 'train_bid_model', tables=root)}/history"
     spark.createDataFrame(history, "epoch int, loss double, mae double, mse double, val_loss double, "
                                    "val_mae double, val_mse double").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -139,7 +139,7 @@ def predict_bid_price(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOC
 def save_and_reload_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
     """Predictions of the trained model and of its saved-and-loaded copy on the test rows."""
     prepared, model, _ = _trained(spark, root, epochs)
-    path = f"{job_dir(spark, 'models')}/bid_model"
+    path = f"{job_dir(spark, 'models', tables=root)}/bid_model"
     model.save(spark, path)
     loaded = BidPriceModel.load(spark, path)
     test = prepared.where(F.col("split") == "test")
@@ -177,8 +177,8 @@ class RequestModel:
         return cls(E.CategoryEncoder.load(spark, path, REQUEST_ENCODED), BidPriceModel.load(spark, path))
 
 
-def _model_path(spark: SparkSession, as_of: str) -> str:
-    return f"{job_dir(spark, 'models')}/request_model/as_of={as_of}"
+def _model_path(spark: SparkSession, root: str, as_of: str) -> str:
+    return f"{job_dir(spark, 'models', tables=root)}/request_model/as_of={as_of}"
 
 
 def train_request_model(spark: SparkSession, root: str, as_of: str, days: int = 14,
@@ -215,12 +215,9 @@ def train_request_model(spark: SparkSession, root: str, as_of: str, days: int =
 def retrain(spark: SparkSession, root: str, as_of: str, days: int = 14, epochs: int = DEFAULT_EPOCHS,
             force: bool = True) -> DataFrame:
     """Train and store the request model of `as_of`; without `force`, a day already stored is skipped."""
-    path = _model_path(spark, as_of)
-    if not force:
-        try:
-            return spark.read.parquet(f"{path}/metrics")
-        except Exception:
-            pass
+    path = _model_path(spark, root, as_of)
+    if not force and path_exists(spark, f"{path}/metrics/_SUCCESS"):
+        return spark.read.parquet(f"{path}/metrics")
     model, metrics = train_request_model(spark, root, as_of, days, epochs)
     model.save(spark, path)
     metrics.write.mode("overwrite").parquet(f"{path}/metrics")
@@ -259,13 +256,9 @@ def score_requests(spark: SparkSession, root: str, day: str | None = None, epoch
     training and storing it first if it is missing.
     """
     day = day or last_log_day(spark, root)
-    path = _model_path(spark, day)
-    try:
-        model = RequestModel.load(spark, path)
-        spark.read.parquet(f"{path}/metrics").first()
-    except Exception:
-        retrain(spark, root, day, epochs=epochs, force=True)
-        model = RequestModel.load(spark, path)
+    path = _model_path(spark, root, day)
+    retrain(spark, root, day, epochs=epochs, force=False)
+    model = RequestModel.load(spark, path)
     from bidsmith.schema import BID_TABLE_BID_DDL, BID_TABLE_INPUT_COLUMNS
 
     log = T.auction_log(spark, root, [*BID_TABLE_INPUT_COLUMNS, "sessionId"], BID_TABLE_BID_DDL)
@@ -298,20 +291,30 @@ def gate_requests(spark: SparkSession, root: str, day: str | None = None, min_pr
 
 def feature_ablation(spark: SparkSession, root: str, groups: dict[str, list[str]] | None = None,
                      epochs: int = DEFAULT_EPOCHS) -> DataFrame:
-    """Test error of the bid model with all inputs and with each feature group removed."""
-    rows = drop_incomplete(S.hash_split(T.bid_table(spark, root))).checkpoint(eager=True)
+    """Test error of the bid model with all inputs and with each feature group removed.
+
+    A group lists the scalars and vector columns to leave out.  Rows are indexed once; a
+    variant trains on the same compact rows without the places of its group.
+    """
+    rows = S.hash_split(T.bid_table(spark, root)).checkpoint(eager=True)
     enc = E.CategoryEncoder.fit(rows.where(F.col("split") == "train"))
-    encoded = enc.transform(rows, keep=["split", *E.PASSTHROUGH_COLUMNS]).checkpoint(eager=True)
+    # Vectors are never missing, so after encoding only scalars can be.
+    rows = drop_incomplete(rows, [*DENSE_INPUTS, "actualBidPrice"])
+    stats = SC.fit_scaler(rows.where(F.col("split") == "train"), DENSE_INPUTS)
     widths = [enc.sizes[p] + 1 for _, p in E.ENCODED_COLUMNS]
-    variants = {"all": [], "no_time": TIME_VECTORS, **(groups or {})}
+    full = RequestModel(enc, BidPriceModel({}, DENSE_INPUTS, stats, [], widths))
+    inputs = full.inputs(rows, extra=["split"], label="actualBidPrice").checkpoint(eager=True)
     out = []
-    for name, removed in variants.items():
-        keep = [(v, w) for v, w in zip(VECTOR_COLUMNS, widths) if v not in removed]
+    for name, removed in {"all": [], "no_time": TIME_VECTORS, **(groups or {})}.items():
         dense = [c for c in DENSE_INPUTS if c not in removed]
-        model, _ = _fit(encoded.where(F.col("split") == "train"), dense, [v for v, _ in keep], [w for _, w in keep],
-                        epochs)
-        test = encoded.where(F.col("split") == "test")
-        m = regression_metrics(model.predict_inputs(model.inputs_from_vectors(test, label="actualBidPrice"))).first()
+        part = inputs.select(
+            "split", "label",
+            F.array(*[F.col("dense")[i] for i, c in enumerate(DENSE_INPUTS) if c in dense]).cast("array<double>").alias("dense"),
+            F.array(*[F.col("idx")[i] for i, c in enumerate(VECTOR_COLUMNS) if c not in removed]).cast("array<int>").alias("idx"),
+        )
+        state, _ = fit_network(part.where(F.col("split") == "train").drop("split"), sum(widths), len(dense), epochs=epochs)
+        model = BidPriceModel(state.params, dense, stats, [], widths)
+        m = regression_metrics(model.predict_inputs(part.where(F.col("split") == "test"))).first()
         out.append((name, m["rows"], m["mae"], m["mse"]))
     return spark.createDataFrame(out, "variant string, test_rows bigint, mae double, mse double")
 
@@ -356,17 +359,15 @@ def fit_response_status(spark: SparkSession, root: str, max_iter: int = 30) -> D
 
 def latest_request_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> RequestModel:
     """The most recent request model stored by the daily retraining; one is trained if none is stored."""
-    base = f"{job_dir(spark, 'models')}/request_model"
-    try:
-        latest = spark.read.parquet(f"{base}/as_of=*/metrics").agg(F.max("as_of")).first()[0]
-    except Exception:
-        latest = None
+    base = f"{job_dir(spark, 'models', tables=root)}/request_model"
+    stored = path_exists(spark, f"{base}/as_of=*/metrics/_SUCCESS")
+    latest = spark.read.parquet(f"{base}/as_of=*/metrics").agg(F.max("as_of")).first()[0] if stored else None
     if latest is None:
         as_of = next_day_after_log(spark, root)
         retrain(spark, root, as_of, epochs=epochs, force=True)
     else:
         as_of = latest.isoformat()
-    return RequestModel.load(spark, _model_path(spark, as_of))
+    return RequestModel.load(spark, _model_path(spark, root, as_of))
 
 
 def append_days(spark: SparkSession, root: str, days: Sequence[str], path: str) -> DataFrame:

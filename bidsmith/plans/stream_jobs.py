@@ -18,6 +18,10 @@ from bidsmith.sources.log import read_message_stream
 from bidsmith.streaming import landing as L
 from bidsmith.streaming import metrics as M
 
+# State of running aggregates is kept on the executors' disks, not in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
     return read_message_stream(spark, root, file_glob="auction_messages.parquet")
@@ -100,12 +104,17 @@ def stream_bid_rows(spark: SparkSession, root: str) -> DataFrame:
 def _complete_to_table(agg: DataFrame, folder: str) -> str:
     """Run a running aggregate; after each micro-batch the whole result replaces the output table."""
     path = f"{folder}/result"
+    spark = agg.sparkSession
+    before = spark.conf.get(STATE_STORE, None)
 
     def write(df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(path)
 
+    spark.conf.set(STATE_STORE, ON_DISK)
     q = (agg.writeStream.outputMode("complete").option("checkpointLocation", f"{folder}/_checkpoint")
          .foreachBatch(write).trigger(availableNow=True).start())
+    # A started query keeps its settings.
+    spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
     _run(q)
     return path
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in `spark.checkpoint.dir`.
+    """The shared folder the cluster names in `spark.checkpoint.dir`, the same for every application.
 
     Jobs write lineage-cutting tables and their outputs below it.  When the
     setting is absent and Spark runs in local mode (tests, a laptop), a private
@@ -18,7 +19,8 @@ def shared_dir(spark: SparkSession) -> str:
     because a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The context's own checkpoint folder is a new one in each application.
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
@@ -28,11 +30,17 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="bidsmith-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
-    return sc.getCheckpointDir().rstrip("/")
+    return local
 
 
-def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """A folder for one job's tables under the shared folder; `unique` adds a fresh suffix."""
+def job_dir(spark: SparkSession, name: str, unique: bool = False, tables: str | None = None) -> str:
+    """A folder for one job's tables under the shared folder.
+
+    `unique` adds a fresh suffix.  `tables`, the folder of the input tables, keeps the
+    outputs of different inputs apart.
+    """
+    if tables is not None:
+        name = f"{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}/{name}"
     base = shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
@@ -41,3 +49,10 @@ def job_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern, in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0

@@ -15,48 +15,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsmith.schema import LANDED_COLUMNS, LANDED_DDL, MESSAGE_FIELDS_DDL, ddl_names
+from bidsmith.schema import LANDED_COLUMNS, LANDED_DDL, MESSAGE_FIELDS_DDL, _top_level, ddl_names
+from bidsmith.session import path_exists
 
 KEY = ["topic", "partition", "offset"]
 QUARANTINE_DDL = "topic string, partition int, offset bigint, reason string, value binary, day string, hour int"
-# Declared string fields, at the top level and inside a bid, whose value must be a JSON string.
-TOP_STRING_FIELDS = [
-    "eventType", "winnerBidderGroup", "age", "gender", "auctionType", "connectionType", "inventoryType",
-    "iabLocationType", "deviceOs", "deviceId", "countryCode", "city", "bundleId", "size",
-]
-BID_STRING_FIELDS = ["responseStatus", "campaignID", "creativeID", "seatId"]
 REASONS = ["null_value", "not_json", "missing_event_time", "wrong_type", "ok"]
-# A JSON array whose elements are all strings or null.
-STRING_ARRAY = r'^\[\s*(("([^"\\]|\\.)*"|null)(\s*,\s*("([^"\\]|\\.)*"|null))*)?\s*\]$'
-
-
-def _non_string_value(field: str) -> Column:
-    """True when a key `field` of an object holds a number, boolean, array or object."""
-    return F.col("_text").rlike(r'[{,]\s*"' + field + r'"\s*:\s*(-|[0-9]|t|f|\[|\{)')
+NUMBER = r"^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"
+# JSON types that each declared type accepts; arrays are looked at element by element.
+JSON_TYPES = {"bigint": NUMBER, "double": NUMBER, "boolean": "^BOOLEAN$", "string": "^STRING$"}
+
+
+def _json_type(variant: Column, path: str) -> Column:
+    """Type of the JSON value at a path: 'VOID' for a JSON null, NULL for an absent one."""
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+
+
+def _wrong(variant: Column, path: str, declared: str) -> Column:
+    """True where the value at a path is neither absent nor null and has another type than declared."""
+    kind = _json_type(variant, path)
+    given = kind.isNotNull() & (kind != "VOID")
+    if not declared.startswith("array<"):
+        return given & ~kind.rlike(JSON_TYPES[declared])
+    element = declared[len("array<"):-1]
+    if element.startswith("struct<"):
+        fields = [tuple(f.split(":", 1)) for f in element[len("struct<"):-1].split(",")]
+
+        def bad(item: Column) -> Column:
+            found = ~_json_type(item, "$").rlike("^(VOID|OBJECT.*)$")
+            for name, kind in fields:
+                found = found | _wrong(item, f"$.{name.strip()}", kind.strip())
+            return found
+    else:
+        def bad(item: Column) -> Column:
+            return _wrong(item, "$", element)
+    items = F.try_variant_get(variant, path, "array<variant>")
+    return given & (~kind.startswith("ARRAY") | F.coalesce(F.exists(items, bad), F.lit(False)))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Messages with `reason` (first failed check, or 'ok') and the typed fields of valid ones."""
+    """Messages with `reason` (first failed check, or 'ok') and the typed fields of valid ones.
+
+    Types are those of the parsed JSON values, so the spelling of keys and the length of
+    texts do not matter, and fields that are not declared may hold anything.  A number that
+    its declared type cannot hold, such as 1.5 for a bigint, counts as a wrong type.
+    """
     schema = MESSAGE_FIELDS_DDL + ", _corrupt string"
     text = F.col("value").cast("string")
-    parsed = messages.select(
+    # Parsers ignore what follows a complete value.  With a hash of the text as a second
+    # element, only a text that is exactly one value leaves that hash in its place.
+    mark = F.xxhash64("value")
+    parsed = messages.select("*", text.alias("_text"), mark.alias("_mark")).select(
         "*",
-        text.alias("_text"),
+        F.from_json("_text", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("_j"),
+        F.when(F.is_valid_utf8("_text"), F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(","), "_mark", F.lit("]")))).alias("_pair"),
     ).select(
         "*",
-        F.from_json("_text", schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("_j"),
-        F.json_object_keys("_text").alias("_keys"),
-        F.get_json_object("_text", "$.eventTimestamp").alias("_ts"),
-        F.get_json_object("_text", "$.storeCategories").alias("_cats"),
+        F.when(F.try_variant_get("_pair", "$[1]", "bigint") == F.col("_mark"),
+               F.try_variant_get("_pair", "$[0]", "variant")).alias("_v"),
     )
+    v = F.col("_v")
     wrong = F.col("_j._corrupt").isNotNull()
-    for f in TOP_STRING_FIELDS + BID_STRING_FIELDS:
-        wrong = wrong | _non_string_value(f)
-    wrong = wrong | (F.col("_cats").isNotNull() & ~F.col("_cats").rlike(STRING_ARRAY))
+    for name, declared in _top_level(MESSAGE_FIELDS_DDL):
+        wrong = wrong | F.coalesce(_wrong(v, f"$.{name}", declared), F.lit(False))
+    event_time = _json_type(v, "$.eventTimestamp")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_keys").isNull(), F.lit("not_json"))
-        .when(F.col("_ts").isNull(), F.lit("missing_event_time"))
+        .when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_json"))
+        .when(event_time.isNull() | (event_time == "VOID"), F.lit("missing_event_time"))
         .when(wrong, F.lit("wrong_type"))
         .otherwise(F.lit("ok"))
     )
@@ -83,13 +109,6 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED_DDL).parquet(path)
 
 
-def _has_partitions(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(path, "*=*")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found is not None and len(found) > 0
-
-
 def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, key: list[str] = KEY,
                       parts: list[str] = ["day", "hour"], replace_keys: DataFrame | None = None,
                       schema: str | None = None) -> None:
@@ -99,7 +118,7 @@ def upsert_partitions(spark: SparkSession, rows: DataFrame, path: str, key: list
     replace_keys = (replace_keys if replace_keys is not None else rows).select(*key, *parts)
     rows = rows.checkpoint(eager=True)
     # Only a table without partitions counts as new; any error while reading one must stop the batch.
-    if _has_partitions(spark, path):
+    if path_exists(spark, f"{path}/*=*"):
         existing = (spark.read.schema(schema) if schema else spark.read).parquet(path)
         touched = rows.select(*parts).union(
             existing.join(replace_keys.select(*key).distinct(), key, "left_semi").select(*parts)

@@ -9,9 +9,6 @@ from bidsmith.functions.codes import event_date
 from bidsmith.operators.bids import bid_rows
 from bidsmith.schema import BID_TABLE_COLUMNS, BID_TABLE_INPUT_COLUMNS, AUCTION_LOG_DDL, _top_level
 
-# Redelivered copies reach the broker at most this long after the original.
-REDELIVERY_WINDOW = "30 minutes"
-
 
 def as_log_rows(landed: DataFrame) -> DataFrame:
     """Landed records shaped as auction-log rows: fields a message does not carry are typed NULLs."""
@@ -28,14 +25,15 @@ def stream_bid_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def daily_yield_stream(landed: DataFrame, watermark_column: str = "timestamp") -> DataFrame:
+def daily_yield_stream(landed: DataFrame) -> DataFrame:
     """Running ad requests, fill rate and mean winning bid per UTC event date.
 
-    Byte-identical redeliveries are dropped with state bounded by the
-    redelivery window (a watermark on broker time).
+    Byte-identical redeliveries count once, however late they come, and late records
+    count too.  The state therefore keeps a 32-byte digest of every request: use a state
+    store that lives on disk.
     """
     req = landed.where((F.col("eventType") == "AD_REQUEST") & (F.col("sdkEvent") == F.lit(False)))
-    dedup = req.withWatermark(watermark_column, REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["value"])
+    dedup = req.withColumn("digest", F.unhex(F.sha2("value", 256))).dropDuplicates(["digest"])
     filled = F.col("winnerBidderGroup").isNotNull()
     return dedup.groupBy(event_date("eventTimestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("ad_requests"),

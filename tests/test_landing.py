@@ -31,6 +31,36 @@ def test_reasons(spark):
                    "wrong_type", "ok"]
 
 
+def test_json_types(spark):
+    head = '{"eventTimestamp": 1793500000000, '
+    many = ", ".join(['"IAB1"'] * 8000)
+    # Values made up for the test, some of them broken on purpose.
+    cases = {
+        head + '"a": 1} {"b": 2}': "not_json",
+        head + '"a": 1} xyz': "not_json",
+        head + '"a": 1}, {"b": 2}': "not_json",
+        head + '"a": 1}] x {}': "not_json",
+        "{'eventTimestamp': 1793500000000}": "not_json",
+        "[" + head + '"a": 1}]': "not_json",
+        "": "not_json",
+        '{"eventTimestamp": null}': "missing_event_time",
+        head + '"winBid": "NaN"}': "wrong_type",
+        head + '"c\\u0069ty": 5}': "wrong_type",
+        head + '"sdkEvent": "true"}': "wrong_type",
+        head + '"bids": {"price": 1}}': "wrong_type",
+        head + '"bids": [{"price": 1.5, "seatId": 5}]}': "wrong_type",
+        head + '"bids": [{"price": 1.5, "seatId": "5"}, {"rank": null}, null]}': "ok",
+        head + '"seatId": 5, "other": {"city": 5}, "city": null, "winBid": 2}': "ok",
+        head + f'"storeCategories": [{many}]}}': "ok",
+        head + f'"storeCategories": [{many}, 5]}}': "wrong_type",
+        " \n" + head + '"city": "{\\"city\\": 5}"} \n': "ok",
+    }
+    rows = [(None, text.encode(), "auction-events", 0, i, T0, 0) for i, text in enumerate(cases)]
+    rows.append((None, head.encode() + b'"city": "\xff"}', "auction-events", 0, len(rows), T0, 0))
+    found = L.parse_messages(spark.createDataFrame(rows, MESSAGES_DDL)).orderBy("offset").collect()
+    assert [r.reason for r in found] == [*cases.values(), "not_json"]
+
+
 def test_landing_twice_lands_once(spark):
     folder = tempfile.mkdtemp(prefix="landing-")
     msgs = _messages(spark)
@@ -42,3 +72,29 @@ def test_landing_twice_lands_once(spark):
     assert {(r.day, r.hour) for r in landed} == {("2026-11-02", 5)}
     assert landed[0].city == "Köln"
     assert spark.read.schema(L.QUARANTINE_DDL).parquet(f"{folder}/q").count() == 7
+
+
+def test_daily_yield_counts_late_copies_once(spark):
+    """Three micro-batches: a copy seven hours late does not count again, a new record behind it does."""
+    from bidsmith.streaming import metrics as M
+
+    folder = tempfile.mkdtemp(prefix="yield-")
+    # Messages made up for the test.
+    first, second, late = (
+        b'{"eventTimestamp": %d, "eventType": "AD_REQUEST", "sdkEvent": false, "winnerBidderGroup": "a", "winBid": %d}' % (t, bid)
+        for t, bid in ((1793500000000, 1), (1793500000001, 2), (1793500000002, 6))
+    )
+    batches = [[(first, 0), (first, 0)], [(second, 8)], [(first, 7), (late, 0)]]
+
+    def write(df, epoch):
+        df.write.mode("overwrite").parquet(f"{folder}/result")
+
+    for i, batch in enumerate(batches):
+        rows = [(None, v, "auction-events", 0, 10 * i + k, T0 + dt.timedelta(hours=h), 0) for k, (v, h) in enumerate(batch)]
+        spark.createDataFrame(rows, MESSAGES_DDL).coalesce(1).write.mode("append").parquet(f"{folder}/topic")
+        stream = spark.readStream.schema(MESSAGES_DDL).parquet(f"{folder}/topic")
+        agg = M.daily_yield_stream(L.parse_messages(stream).where("reason = 'ok'"))
+        (agg.writeStream.outputMode("complete").option("checkpointLocation", f"{folder}/progress")
+         .foreachBatch(write).trigger(availableNow=True).start().awaitTermination())
+    found = M.finish_daily_yield(spark.read.parquet(f"{folder}/result")).collect()
+    assert [(r.ad_requests, r.filled, r.mean_win_bid) for r in found] == [(3, 3, 3.0)]
