@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,7 +296,8 @@ def feature_ablation(spark: SparkSession, root: str, groups: dict[str, list[str]
     """Test error of the bid model with all inputs and with each feature group removed.
 
     A group lists the scalars and vector columns to leave out.  Rows are indexed once; a
-    variant trains on the same compact rows without the places of its group.
+    variant trains on the same compact rows without the places of its group.  Variants
+    train side by side, since one alone seldom fills the cluster.
     """
     rows = S.hash_split(T.bid_table(spark, root)).checkpoint(eager=True)
     enc = E.CategoryEncoder.fit(rows.where(F.col("split") == "train"))
@@ -304,8 +307,8 @@ def feature_ablation(spark: SparkSession, root: str, groups: dict[str, list[str]
     widths = [enc.sizes[p] + 1 for _, p in E.ENCODED_COLUMNS]
     full = RequestModel(enc, BidPriceModel({}, DENSE_INPUTS, stats, [], widths))
     inputs = full.inputs(rows, extra=["split"], label="actualBidPrice").checkpoint(eager=True)
-    out = []
-    for name, removed in {"all": [], "no_time": TIME_VECTORS, **(groups or {})}.items():
+
+    def error_without(name: str, removed: list[str]) -> tuple:
         dense = [c for c in DENSE_INPUTS if c not in removed]
         part = inputs.select(
             "split", "label",
@@ -315,7 +318,11 @@ def feature_ablation(spark: SparkSession, root: str, groups: dict[str, list[str]
         state, _ = fit_network(part.where(F.col("split") == "train").drop("split"), sum(widths), len(dense), epochs=epochs)
         model = BidPriceModel(state.params, dense, stats, [], widths)
         m = regression_metrics(model.predict_inputs(part.where(F.col("split") == "test"))).first()
-        out.append((name, m["rows"], m["mae"], m["mse"]))
+        return name, m["rows"], m["mae"], m["mse"]
+
+    variants = {"all": [], "no_time": TIME_VECTORS, **(groups or {})}
+    with ThreadPool(min(len(variants), 8)) as pool:
+        out = pool.starmap(inheritable_thread_target(spark)(error_without), variants.items())
     return spark.createDataFrame(out, "variant string, test_rows bigint, mae double, mse double")
 
 
