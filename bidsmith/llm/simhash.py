@@ -51,16 +51,22 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """`id` and 64-bit `fingerprint` (as a signed long) of every row; null and empty texts have zero."""
+                 shingle: int = SHINGLE_WORDS, marked: bool = False) -> DataFrame:
+    """`id` and 64-bit `fingerprint` (as a signed long) of every row; null and empty texts have zero.
+
+    With `marked`, also `mark`, a hash of the whole text.
+    """
+    kept = ["id", "mark"] if marked else ["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t or b"", shingle) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch({"id": batch.column("id"), "fingerprint": np.array(found, np.uint64).view(np.int64)})
+            yield pa.record_batch({**{c: batch.column(c) for c in kept}, "fingerprint": np.array(found, np.uint64).view(np.int64)})
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    text = F.col(text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.cast("binary").alias("text"),
+                       *([F.xxhash64(text.cast("string")).alias("mark")] if marked else []))
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in [*kept, "fingerprint"]))
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -125,23 +131,27 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+                    shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, marked: bool = False) -> DataFrame:
     """`id`, `fingerprint` and `component` (the smallest id reachable over links) of every row.
 
     Fingerprints link at `max_bits` or fewer differing bits.  Rows with equal
     fingerprints are merged first, so copies cost one entry however many there are.
     Null and empty texts share the fingerprint zero and link like any other.  A null
     id never names a component, unless all ids of the component are null.
+
+    With `marked`, also `mark`, a hash of the whole text, and `root`, a fingerprint that
+    tells components apart even where ids repeat or are null.
     """
     shared_dir(docs.sparkSession)
-    rows = fingerprints(docs, id_col, text_col, shingle).checkpoint()
+    rows = fingerprints(docs, id_col, text_col, shingle, marked).checkpoint()
     firsts = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
     roots = connected_components(near_links(firsts.select("fingerprint"), max_bits))
     firsts = firsts.join(roots, firsts.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     lowest = firsts.groupBy("root").agg(F.min("first").alias("component"))
-    return salted_join(rows, firsts.join(lowest, "root").select("fingerprint", "component"), "fingerprint").select(
-        "id", "fingerprint", "component")
+    more = ["root"] if marked else []
+    return salted_join(rows, firsts.join(lowest, "root").select("fingerprint", "component", *more), "fingerprint").select(
+        "id", "fingerprint", "component", *(["mark", *more] if marked else []))
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:

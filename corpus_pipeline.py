@@ -25,14 +25,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component, once."""
-    found = simhash.near_duplicates(docs)
-    keep = found.where(F.col("id").eqNullSafe(F.col("component"))).groupBy("component", "id").agg(F.count("*").alias("rows"))
-    kept = docs.join(keep.select(F.col("id").alias("_id"), "rows"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    # Rows that repeat an id are rare: only they are compared whole.
-    repeated = keep.where("rows > 1").select(F.col("id").alias("_id"))
-    again = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
+    """Keep one document of each near-duplicate component: the smallest id, and of its texts the smallest hash.
+
+    Ids may repeat or be null, so a document is told by its id and text together.
+    """
+    found = simhash.near_duplicates(docs, marked=True).groupBy("root", "id", "mark").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("id").isNull().alias("bare"), "id", "mark", "rows")).alias("first")
+    keep = found.groupBy("root").agg(first).select(F.col("first.id").alias("_id"), "first.mark", "first.rows")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_text_hash() == F.col("mark"))
+    kept = docs.join(keep.where("rows = 1"), same, "left_semi")
+    # Rows that repeat both id and text are rare: only they are compared whole.
+    again = docs.join(keep.where("rows > 1"), same, "left_semi")
+    return kept.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
