@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidsmith.llm.decontaminate import benchmark_hits
 from bidsmith.llm.language_id import identify_language
-from bidsmith.llm.language_model import score_documents
+from bidsmith.llm.language_model import ORDER, score_documents
 from bidsmith.llm.passages import COVERS, remove_repeated_passages
 from bidsmith.llm.personal_data import replace_personal_data
 from bidsmith.llm.simhash import fingerprint, near_duplicates
@@ -134,6 +135,35 @@ def test_language_model(docs, texts):
     assert all(r.score < 0 for r in got)
 
 
+def test_language_model_keeps_rare_contexts(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choice(["Tea", "milk", "für", "sugar", "salt"]) for _ in range(30))) for i in range(20)]
+    rows += [(20, "ab " * 400_000), (21, "rare milk"), (22, None), (None, "xyz")]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 == 1).collect()
+    arcs = [Counter() for _ in range(ORDER)]
+    steps = {}
+    for i, t in rows:
+        data = b"\n" * (ORDER - 1) + " ".join((t or "").split()).encode().lower() + b"\n"
+        steps[i] = Counter(data[k : k + ORDER] for k in range(len(data) - ORDER + 1))
+        if i is None or i % 4 != 1:
+            for run, n in steps[i].items():
+                for length in range(ORDER):
+                    arcs[length][run[ORDER - 1 - length :]] += n
+    seen, kinds = Counter(), Counter()
+    for level in arcs:
+        for arc, n in level.items():
+            seen[arc[:-1]] += n
+            kinds[arc[:-1]] += 1
+
+    def probability(arc):
+        below = probability(arc[1:]) if len(arc) > 1 else 1 / 256
+        context = arc[:-1]
+        return (arcs[len(context)][arc] + kinds[context] * below) / (seen[context] + kinds[context]) if seen[context] else below
+
+    for r in got:
+        assert r.score == pytest.approx(sum(n * math.log10(probability(run)) for run, n in steps[r.id].items()), rel=1e-5)
+
+
 def test_personal_data(spark):
     # Made-up people and numbers.
     rows = ["Mail Bob.Lee42@mail8.example.com or bob.lee42@mail8.example.com", "at 198.51.100.7. Card 4000 1234 5678 9010, 4000123456789010",
