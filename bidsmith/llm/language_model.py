@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from bidsmith.llm.blocks import text_blocks
 from bidsmith.llm.words import Lookup, hash_words, mix, slices, split_words
 
-ORDER = 6
+ORDER = 7
 # Arcs of this many bytes in all, at most 256**SHORT, are weighed at once and sent to every task.
 SHORT = 3
 # Closes every text and precedes its first byte; no word holds it.

@@ -164,6 +164,13 @@ def test_language_model_keeps_rare_contexts(spark):
         assert r.score == pytest.approx(sum(n * math.log10(probability(run)) for run, n in steps[r.id].items()), rel=1e-5)
 
 
+def test_language_model_reads_six_bytes_back(spark):
+    rows = [(1, "kabcdex"), (1, "mabcdey")] * 5 + [(0, "kabcdey"), (0, "mabcdex")]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 0)
+    mean = {r.id: r.mean for r in got.groupBy("id").agg(F.avg("score").alias("mean")).collect()}
+    assert mean[1] > mean[0] + 0.3
+
+
 def test_personal_data(spark):
     # Made-up people and numbers.
     rows = ["Mail Bob.Lee42@mail8.example.com or bob.lee42@mail8.example.com", "at 198.51.100.7. Card 4000 1234 5678 9010, 4000123456789010",
