@@ -20,6 +20,11 @@ FEMALE_TITLES = ("Mrs", "Ms", "Frau", "Madame", "Señora", "госпожа")
 
 _TITLE = "(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.? "
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# What leads up to a secret: a key word in any case, then = or :, with or without spaces and quotes.
+_SIGN = r"[\"']?[ \t]{0,8}[=:][ \t]{0,8}[\"']?"
+_PASSWORD = "(?i:p(?:ass(?:word|wd|phrase|code)|wd))" + _SIGN
+_TOKEN = "(?i:token|secret|(?:api|access|auth|private|secret)[ _-]?key)" + _SIGN
+_LABEL = f"(?:{_PASSWORD}|{_TOKEN})"
 # Repeats are bounded, so that no text can exhaust the matcher's stack.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -28,12 +33,14 @@ PATTERNS = {
              r"|(?<![0-9])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
              r"|(?<![0-9-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=\bpassword=)[^\s\"']{6,100}|(?<=\btoken = \")[0-9A-Za-z_-]{16,100}",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b"
+              rf"|{_PASSWORD}(?=[^\s\"']{{0,99}}[\p{{L}}\p{{N}}])[^\s\"']{{6,500}}"
+              rf"|{_TOKEN}[0-9A-Za-z_+/=.-]{{15,499}}[0-9A-Za-z_=-]",
     "name": rf"\b{_TITLE}\p{{Lu}}\p{{L}}{{1,30}}(?: \p{{Lu}}\p{{L}}{{1,30}})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # Any entity holds one of these; texts without them are passed over quickly.
-HINT = rf"[0-9@]|password=|token = |\b{_TITLE}"
+HINT = rf"[0-9@]|{_LABEL}|\b{_TITLE}"
 
 _LATIN = ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "te", "vi", "zo", "lu", "mi")
 _CYRILLIC = ("ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ру", "са", "те", "ви", "зо", "лу", "ми")
@@ -56,7 +63,7 @@ def _parts(found: Column) -> Column:
     gender = F.when(found.rlike("^(?:" + "|".join(MALE_TITLES) + r")\.? "), "male:").otherwise("female:")
     names = F.transform(words, lambda w, i: F.concat(F.when(i + 1 < F.size(words), gender).otherwise(F.lit("family:")), w))
     plain = F.when(kind.isin("card", "phone"), F.regexp_replace(found, "[^0-9]", ""))
-    plain = plain.when(kind == "email", F.lower(found)).otherwise(found)
+    plain = plain.when(kind == "email", F.lower(found)).otherwise(F.regexp_replace(found, "^" + _LABEL, ""))
     return F.when(kind == "name", names).otherwise(F.array(F.concat(kind, F.lit(":"), plain)))
 
 
@@ -72,7 +79,8 @@ def _draw(part: Column, attempt: Column, key: str) -> Column:
             at = i % 128 + 1
             return F.when(c.between("0", "9"), F.substr(digits, at, F.lit(1))).when(
                 c.between("a", "z"), F.substr(lower, at, F.lit(1))).when(
-                c.between("A", "Z"), F.upper(F.substr(letters, at, F.lit(1)))).otherwise(c)
+                c.between("A", "Z"), F.upper(F.substr(letters, at, F.lit(1)))).when(
+                c.rlike(r"\p{L}"), F.substr(letters, at, F.lit(1))).otherwise(c)
 
         return F.array_join(F.transform(F.split(text, ""), swap), "")
 
@@ -91,17 +99,20 @@ def _draw(part: Column, attempt: Column, key: str) -> Column:
     ending = F.when(kind == "female", F.when(cyrillic, "на").otherwise("na")).when(
         kind == "male", F.when(cyrillic, "н").otherwise("n")).otherwise(F.when(cyrillic, "р").otherwise("r"))
 
+    # Few characters of a password may be letters or digits; after some clashes it grows, so that one is free at last.
+    longer = F.when(attempt > 3, F.substr(letters, F.lit(1), attempt)).otherwise("")
+
     return (F.when(kind == "email", F.concat(same_shape(F.regexp_replace(value, r"\.[^.]*$", ""), letters), F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", number(0, 223).cast("int") + 1, number(1, 256), number(2, 256), number(3, 256)))
             .when(kind == "phone", F.concat(F.substring(value, 1, 1), same_shape(F.substr(value, F.lit(2)), letters)))
             .when(kind == "card", F.concat(body, check))
             .when(kind == "secret", F.when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), same_shape(F.substr(value, F.lit(5)), letters)))
-                  .otherwise(same_shape(value, F.when(value.rlike("^[0-9a-f]+$"), hexes).otherwise(letters))))
+                  .otherwise(F.concat(same_shape(value, F.when(value.rlike("^[0-9a-f]+$"), hexes).otherwise(letters)), longer)))
             .otherwise(F.concat(stem, ending)))
 
 
 def _dress(found: Column, surrogates: Column) -> Column:
-    """Put the surrogate into the format of one match: title, separators and brackets stay."""
+    """Put the surrogate into the format of one match: title, key word, separators and brackets stay."""
     kind, parts = _kind(found), _parts(found)
     drawn = F.transform(parts, lambda p: F.element_at(surrogates, p))
     first = F.get(drawn, F.lit(0))
@@ -109,7 +120,8 @@ def _dress(found: Column, surrogates: Column) -> Column:
         c.between("0", "9"), F.substr(first, F.length(F.regexp_replace(F.substr(found, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))
     ).otherwise(c)), "")
     return F.when(kind.isin("card", "phone"), spaced).when(
-        kind == "name", F.concat(F.regexp_extract(found, "^" + _TITLE, 0), F.array_join(drawn, " "))).otherwise(first)
+        kind == "name", F.concat(F.regexp_extract(found, "^" + _TITLE, 0), F.array_join(drawn, " "))).otherwise(
+        F.concat(F.regexp_extract(found, "^" + _LABEL, 0), first))
 
 
 def surrogate_table(parts: DataFrame, key: str) -> DataFrame:

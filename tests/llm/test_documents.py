@@ -187,6 +187,23 @@ def test_personal_data(spark):
     assert he.split()[1] == she.split()[1] and he.split()[0].endswith("n") and she.split()[0].endswith("na")
 
 
+def test_secrets_in_any_spelling(spark):
+    # Made-up credentials.
+    token = "q7Zt0aXk29LmPw4sVb81"
+    labels = ['token = "', 'TOKEN = "', 'token: "', 'api_key="', "API-Key: ", '"access_token": "', "client_secret=", "secretKey = '"]
+    rows = [(label, token) for label in labels] + [(label, "hunter42x") for label in ("password=", "password: ", "DB_PASSWORD = '", "Pwd:")]
+    rows += [("password=", f"**{c}***") for c in "abcdefghijklmnopqrstuvwxyz"] + [("password: ", "секретно")]
+    plain = ["The token is old: see below", "password: ********", "Secret: none"]
+    docs = spark.createDataFrame([(i, f"x {a}{b}' y") for i, (a, b) in enumerate(rows)] + [(100 + i, t) for i, t in enumerate(plain)], "i int, text string")
+    new = {r.i: r.text for r in replace_personal_data(docs, "k").collect()}
+    assert [new[100 + i] for i in range(len(plain))] == plain
+    drawn = {}
+    for i, (label, value) in enumerate(rows):
+        assert new[i].startswith(f"x {label}") and new[i].endswith("' y") and value not in new[i]
+        drawn.setdefault(value, set()).add(new[i][len(label) + 2 : -3])
+    assert all(len(found) == 1 for found in drawn.values()) and len(set.union(*drawn.values())) == len(drawn)
+
+
 def test_language_id(spark):
     # Made-up words of two invented languages.
     rng = random.Random(1)
