@@ -5,9 +5,8 @@ falling frequency, ties in ascending text order.  It is computed as one
 aggregate over the unpivoted (column, value) pairs, which is combined
 map-side, then ranked with distributed prefix sums, so a column with a
 billion distinct values never sits in one task.  The vocabulary stays a
-DataFrame (saved with the model); encoding joins it back: columns whose
-vocabulary is small enough are broadcast, larger ones are joined by
-shuffling.  NULL, '' in `dealId`, and values absent from the vocabulary take
+DataFrame; encoding joins it back, the most frequent values by a broadcast of
+bounded size and the rest by shuffling.  NULL, '' in `dealId`, and values absent from the vocabulary take
 the last position `k`, so every vector has exactly one 1.0 at width `k + 1`.
 """
 
@@ -15,11 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import OneHotEncoder
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from bidsmith.operators.util import rows_before
+from bidsmith.session import job_dir
 
 # Encoded bid-table columns and the prefix of their one-hot vector, in output order.
 ENCODED_COLUMNS = [
@@ -66,8 +67,8 @@ PASSTHROUGH_COLUMNS = ["GDPRConsent", "dontTrack", "genderBool", "clearPrice", "
                        "actualResponseStatus"]
 # Columns whose empty string counts as missing for encoding.
 BLANK_AS_NULL = ("dealId",)
-# Largest vocabulary applied as an in-memory lookup shipped to every task; larger ones are joined by shuffling.
-BROADCAST_VOCABULARY = 100_000
+# The most frequent values of each column, broadcast to every task; rarer ones are joined by shuffling.
+COMMON_VALUES = 10_000
 
 
 def category_value(column: str) -> Column:
@@ -157,77 +158,39 @@ def unseen_values(split_df: DataFrame, columns: Sequence[tuple[str, str]] = ENCO
     )
 
 
-def index_column(df: DataFrame, vocab: DataFrame, column: str, prefix: str, k: int) -> DataFrame:
-    """Add `<prefix>__idx`: the value's vocabulary position, or `k` for NULL and unseen values."""
-    lookup = vocab.where(F.col("column") == F.lit(prefix)).select(
-        F.col("value").alias(f"{prefix}__v"), F.col("index").alias(f"{prefix}__i")
-    )
-    key = category_value(column).alias(f"{prefix}__v")
-    joined = df.withColumn(f"{prefix}__v", key).join(lookup, f"{prefix}__v", "left")
-    meta = {"ml_attr": {"type": "nominal", "num_vals": k + 1, "name": f"{prefix}__idx"}}
-    idx = F.coalesce(F.col(f"{prefix}__i"), F.lit(k)).cast("double").alias(f"{prefix}__idx", metadata=meta)
-    return joined.select("*", idx).drop(f"{prefix}__v", f"{prefix}__i")
-
-
-def _labels(vocab: DataFrame, prefixes: Sequence[str]) -> dict[str, list[str]]:
-    """Vocabulary values of small columns, in index order (bounded by BROADCAST_VOCABULARY each)."""
-    rows = vocab.where(F.col("column").isin(list(prefixes))).select("column", "value", "index").collect()
-    out: dict[str, list] = {p: [] for p in prefixes}
-    for r in rows:
-        out[r["column"]].append((r["index"], r["value"]))
-    return {p: [v for _, v in sorted(pairs)] for p, pairs in out.items()}
-
-
 def index_columns(df: DataFrame, vocab: DataFrame, sizes: dict[str, int],
-                  columns: Sequence[tuple[str, str]] = ENCODED_COLUMNS) -> DataFrame:
+                  columns: Sequence[tuple[str, str]] = ENCODED_COLUMNS, common: int = COMMON_VALUES) -> DataFrame:
     """Add `<prefix>__idx` (vocabulary position, `k` for NULL or unseen) for every encoded column.
 
-    Vocabularies up to BROADCAST_VOCABULARY values are applied by MLlib
-    StringIndexerModels built from the fitted labels (a JVM hash lookup, shipped
-    with the task); larger ones are joined by shuffling.
+    Positions rise as values get rarer.  Those below `common` of all columns fit in one
+    broadcast table, which every column's join shares; only columns with more values are
+    joined again by shuffling, for the rows that hold one of the rarer values.
     """
-    from pyspark.ml.feature import StringIndexerModel
-
-    small = [(c, p) for c, p in columns if 0 < sizes[p] <= BROADCAST_VOCABULARY]
     out = df
-    if small:
-        labels = _labels(vocab, [p for _, p in small])
-        out = out.select("*", *[category_value(c).alias(f"{p}__s") for c, p in small])
-        for _, p in small:
-            indexer = StringIndexerModel.from_labels(labels[p], inputCol=f"{p}__s", outputCol=f"{p}__idx",
-                                                     handleInvalid="keep")
-            out = indexer.transform(out)
-        out = out.drop(*[f"{p}__s" for _, p in small])
+    usual = F.broadcast(vocab.where(F.col("index") < common).select(
+        F.concat_ws("=", "column", "value").alias("_key"), F.col("index").alias("_index")).coalesce(1))
     for c, p in columns:
-        if (c, p) in small:
-            continue
-        out = index_column(out, vocab, c, p, sizes[p])
-    # Declare each index as nominal with k + 1 values (the last meaning NULL or unseen).
-    declared = {
-        f"{p}__idx": F.col(f"{p}__idx").alias(
-            f"{p}__idx", metadata={"ml_attr": {"type": "nominal", "num_vals": sizes[p] + 1, "name": f"{p}__idx"}}
-        )
-        for _, p in columns
-    }
-    return out.withColumns(declared)
-
-
-def one_hot(df: DataFrame, vocab: DataFrame, sizes: dict[str, int],
-            columns: Sequence[tuple[str, str]] = ENCODED_COLUMNS, keep: Sequence[str] = PASSTHROUGH_COLUMNS) -> DataFrame:
-    """`keep` columns followed by one `<prefix>_oneHotEncoded` sparse vector per encoded column.
-
-    Widths are `k + 1` and come from the indexers' metadata, so fitting the
-    encoder reads no data.
-    """
-    out = index_columns(df, vocab, sizes, columns)
-    enc = OneHotEncoder(
-        inputCols=[f"{p}__idx" for _, p in columns],
-        outputCols=[f"{p}_oneHotEncoded" for _, p in columns],
-        dropLast=False,
-        handleInvalid="error",
-    )
-    model = enc.fit(out.limit(0))
-    return model.transform(out).select(*keep, *[f"{p}_oneHotEncoded" for _, p in columns])
+        named = F.when(category_value(c).isNotNull(), F.concat_ws("=", F.lit(p), category_value(c)))
+        out = out.join(usual.alias(f"{p}__u"), named == F.col(f"{p}__u._key"), "left")
+    # One projection names all positions.
+    out = out.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"{p}__u._index").alias(f"{p}__i") for _, p in columns])
+    for c, p in columns:
+        if sizes[p] > common:
+            side = vocab.where((F.col("column") == p) & (F.col("index") >= common)).select(
+                F.col("value").alias(f"{p}__k"), F.col("index").alias(f"{p}__j"))
+            # Rows that are done get keys that match nothing and spread over all tasks.
+            done = F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string"))
+            sought = F.when(F.col(f"{p}__i").isNull() & category_value(c).isNotNull(), category_value(c)).otherwise(done)
+            out = out.withColumn(f"{p}__s", sought).join(side, F.col(f"{p}__s") == F.col(f"{p}__k"), "left")
+            out = out.withColumn(f"{p}__i", F.coalesce(f"{p}__i", f"{p}__j")).drop(f"{p}__s", f"{p}__k", f"{p}__j")
+    positions = {f"{p}__idx": F.coalesce(F.col(f"{p}__i"), F.lit(sizes[p])).cast("int") for _, p in columns}
+    return out.withColumns(positions).drop(*[f"{p}__i" for _, p in columns])
+
+
+def one_hot_vector(position: Column, width: int) -> Column:
+    """A sparse vector with a single 1.0, laid out as the vector type stores it."""
+    return F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), F.array(position).alias("indices"),
+                    F.array(F.lit(1.0)).alias("values"))
 
 
 class CategoryEncoder:
@@ -245,8 +208,27 @@ class CategoryEncoder:
         vocab = category_vocabulary(df, columns, max_categories).checkpoint(eager=True)
         return cls(vocab, vocabulary_sizes(vocab, columns), columns)
 
+    def write(self, df: DataFrame, path: str, keep: Sequence[str] = PASSTHROUGH_COLUMNS, split_by: str | None = None,
+              shuffle: int | None = None) -> DataFrame:
+        """Write `keep` and one vector `<prefix>_oneHotEncoded` per encoded column as Parquet, and read them back.
+
+        Vectors are written in the layout of the vector type and declared as such on reading, so no
+        metadata grows with the vocabulary.  `split_by` names a column that partitions the table;
+        `shuffle` is the seed of a random order of its rows.
+        """
+        rows = df
+        if shuffle is not None:
+            rows = rows.withColumn("_order", F.rand(shuffle)).repartition("_order").sortWithinPartitions("_order").drop("_order")
+        rows = index_columns(rows, self.vocab, self.sizes, self.columns).select(*keep, *[
+            one_hot_vector(F.col(f"{p}__idx"), self.sizes[p] + 1).alias(f"{p}_oneHotEncoded") for _, p in self.columns])
+        writer = rows.write.mode("overwrite")
+        (writer.partitionBy(split_by) if split_by else writer).parquet(path)
+        fields = [df.schema[c] for c in keep] + [StructField(f"{p}_oneHotEncoded", VectorUDT()) for _, p in self.columns]
+        return df.sparkSession.read.schema(StructType(fields)).parquet(path).select(*[f.name for f in fields])
+
     def transform(self, df: DataFrame, keep: Sequence[str] = PASSTHROUGH_COLUMNS) -> DataFrame:
-        return one_hot(df, self.vocab, self.sizes, self.columns, keep)
+        """The encoded rows as a stored table of their own."""
+        return self.write(df, f"{job_dir(df.sparkSession, 'encoded', unique=True)}/rows", keep)
 
     @property
     def width(self) -> int:

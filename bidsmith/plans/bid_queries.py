@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsmith.operators import bids as B
+from bidsmith.operators import drift
 from bidsmith.operators import reports as R
 from bidsmith.plans import tables as T
 from bidsmith.schema import BID_TABLE_COLUMNS
@@ -171,3 +172,15 @@ def field_code_audit(spark: SparkSession, root: str) -> DataFrame:
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows per (event day, landed day) where the two differ."""
     return R.late_event_report(T.auction_log(spark, root, ["eventTimestamp", "day"]))
+
+
+def network_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Median winning price per network and day, and its change from the day before."""
+    columns = ["eventType", "sdkEvent", "eventTimestamp", "winnerBidderGroup", "adFormat", "adNetworkId", "winBid"]
+    return drift.network_price_drift(T.auction_log(spark, root, columns))
+
+
+def floor_price_effect(spark: SparkSession, root: str, width: float = 0.5) -> DataFrame:
+    """Fill rate and mean clearing price per publisher and band of floor prices."""
+    columns = ["eventType", "sdkEvent", "publisherId", "floorPrice", "clearPrice", "winnerBidderGroup"]
+    return drift.floor_price_effect(T.auction_log(spark, root, columns), width)

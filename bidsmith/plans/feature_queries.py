@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsmith.operators import bids as B
+from bidsmith.operators import drift as D
 from bidsmith.operators import encoding as E
 from bidsmith.operators import profile as P
 from bidsmith.operators import sampling as S
 from bidsmith.operators import scaling as SC
+from bidsmith.operators.reports import bids_in_request
 from bidsmith.plans import tables as T
 from bidsmith.schema import BID_TABLE_COLUMNS, BID_TABLE_DDL, REQUEST_FEATURE_COLUMNS
 from bidsmith.session import job_dir
@@ -84,9 +87,11 @@ def vocabulary_sizes_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_bids(spark: SparkSession, root: str) -> DataFrame:
-    """The bid table with its 35 categorical columns one-hot encoded."""
+    """The bid table with its 35 categorical columns one-hot encoded; the vocabularies are stored for later use."""
     bids = T.bid_table(spark, root).checkpoint(eager=True)
-    return E.CategoryEncoder.fit(bids).transform(bids)
+    encoder = E.CategoryEncoder.fit(bids)
+    encoder.save(job_dir(spark, "encode_bids", tables=root))
+    return encoder.transform(bids)
 
 
 def encode_with_train_vocabulary(spark: SparkSession, root: str) -> DataFrame:
@@ -168,3 +173,20 @@ def export_encoded_csv(spark: SparkSession, root: str) -> DataFrame:
     encoded = encode_bids(spark, root)
     files.write_vectors_csv(encoded, path)
     return files.read_vectors_csv(spark, path, encoded.schema)
+
+
+def feature_drift(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
+    """How far each encoded column's values on a landed day have moved from the days before it."""
+    bids = B.bid_rows(T.bid_input(spark, root), keep=["day"]).distinct().checkpoint(eager=True)
+    return D.feature_drift(bids, days=days)
+
+
+def sample_traffic(spark: SparkSession, root: str, share: float = 0.1, seed: int = 5) -> DataFrame:
+    """Store the log rows of a share of the sessions, and estimate the whole log's totals from them."""
+    path = f"{job_dir(spark, 'sample_traffic', tables=root)}/share={share}/seed={seed}"
+    S.sample_traffic(T.auction_log(spark, root), share, seed).write.mode("overwrite").parquet(path)
+    request = (F.col("eventType") == "AD_REQUEST") & ~F.col("sdkEvent")
+    one = F.when(request, 1).otherwise(0)
+    return S.estimate_totals(spark.read.parquet(path), share, {
+        "log_rows": F.lit(1), "ad_requests": one,
+        "filled_requests": F.when(F.col("winnerBidderGroup").isNotNull(), one).otherwise(0), "bids": one * bids_in_request()})

@@ -1,4 +1,4 @@
-"""Daily preparation, training, evaluation and scoring jobs of the bid model.
+"""Preparation of training data, and training, testing and comparing bid-price networks.
 
 All jobs take a SparkSession and a tables folder.  Outputs and models are
 written under the session's shared folder (`spark.checkpoint.dir`) so that
@@ -8,395 +8,185 @@ reruns replace them and later jobs can load them.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from multiprocessing.pool import ThreadPool
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidsmith.model.estimator import BidPriceModel, fit_network, model_inputs, regression_metrics
+from bidsmith.model.estimator import BidModel, fit_networks, input_rows, regression_metrics
+from bidsmith.model.network import NetworkShape
 from bidsmith.operators import bids as B
 from bidsmith.operators import encoding as E
 from bidsmith.operators import sampling as S
-from bidsmith.operators import scaling as SC
 from bidsmith.operators.profile import drop_incomplete
 from bidsmith.plans import tables as T
-from bidsmith.session import job_dir, path_exists
+from bidsmith.schema import BID_TABLE_COLUMNS
+from bidsmith.session import job_dir
 from bidsmith.sources.log import scan_last_days
 
-# Scalar inputs of the full bid model, scaled with training statistics.
+# Scalar inputs of the full bid model, scaled with training statistics, and its categorical inputs.
 DENSE_INPUTS = ["GDPRConsent", "dontTrack", "genderBool", "clearPrice", "floorPrice", "actualResponseStatus"]
-# Inputs known only after the auction, left out of models that score requests.
-POST_AUCTION = ("clearPrice", "actualResponseStatus", "actualCampaignId", "actualCreativeId", "actualSeatId")
-REQUEST_DENSE_INPUTS = [c for c in DENSE_INPUTS if c not in POST_AUCTION]
-REQUEST_ENCODED = [(c, p) for c, p in E.ENCODED_COLUMNS if c not in POST_AUCTION]
-VECTOR_COLUMNS = [f"{p}_oneHotEncoded" for _, p in E.ENCODED_COLUMNS]
-# Calendar vectors removed by the "no_time" variant of the feature ablation.
-TIME_VECTORS = ["month_oneHotEncoded", "dayOfMonth_oneHotEncoded", "hour_oneHotEncoded", "minute_oneHotEncoded",
-                "dayofweek_oneHotEncoded"]
+CATEGORIES = [c for c, _ in E.ENCODED_COLUMNS]
+LABEL = "actualBidPrice"
+# Calendar columns removed by the "no_time" variant of the feature ablation.
+TIME_INPUTS = ["month", "dayOfMonth", "hour", "minute", "dayofweek"]
 DEFAULT_EPOCHS = 100
+# The two network designs compared by `compare_network_shapes`.
+SHAPES = {"relu_64": NetworkShape(), "sigmoid_100": NetworkShape((100, 100), "sigmoid", 0.10)}
 
 
 def next_day_after_log(spark: SparkSession, root: str) -> str:
     """The day after the latest landed day: the default run date of the daily jobs."""
-    last = T.auction_log(spark, root, ["day"]).agg(F.max("day")).first()[0]
-    return (dt.date.fromisoformat(last) + dt.timedelta(days=1)).isoformat()
+    return (dt.date.fromisoformat(last_log_day(spark, root)) + dt.timedelta(days=1)).isoformat()
 
 
 def last_log_day(spark: SparkSession, root: str) -> str:
     return T.auction_log(spark, root, ["day"]).agg(F.max("day")).first()[0]
 
 
-def _window_bids(spark: SparkSession, root: str, as_of: str, days: int) -> DataFrame:
-    return B.bid_table(scan_last_days(T.bid_input(spark, root), as_of, days))
+def split_bids(spark: SparkSession, root: str, as_of: str | None = None, days: int = 1) -> DataFrame:
+    """The bid table of the last `days` days before `as_of`, split 70/30 at random (seed 18)."""
+    log = scan_last_days(T.bid_input(spark, root), as_of or next_day_after_log(spark, root), days)
+    return S.random_split(B.bid_table(log), 0.7, 18).checkpoint(eager=True)
 
 
-def prepare(spark: SparkSession, root: str, as_of: str | None = None, days: int = 1,
-            extra: Sequence[str] = ()) -> DataFrame:
-    """Read the last `days` of the log, flatten, encode (vocabularies over all selected rows),
-    split 70/30 at random (seed 18) and write the rows partitioned by split.
+def prepare_training_data(spark: SparkSession, root: str, as_of: str | None = None, days: int = 1) -> DataFrame:
+    """Train and test rows of the encoded bid table of the last `days` days before `as_of`.
 
-    `extra` carries raw bid-table columns next to the encoded ones.  Returns the
-    written table read back.
+    Vocabularies cover all selected rows.  The rows are written in random order, train and test
+    set apart, over the earlier output for the same day.
     """
     as_of = as_of or next_day_after_log(spark, root)
-    bids = _window_bids(spark, root, as_of, days).checkpoint(eager=True)
-    enc = E.CategoryEncoder.fit(bids)
-    split = S.random_split(bids, 0.7, 18)
-    keep = ["split", *extra, *E.PASSTHROUGH_COLUMNS]
-    encoded = enc.transform(split, keep=keep)
-    suffix = "-".join(extra) if extra else "encoded"
-    out = f"{job_dir(spark, 'prepare_training_data', tables=root)}/as_of={as_of}/days={days}/{suffix}"
-    encoded.write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).select(*keep, *VECTOR_COLUMNS)
-
-
-def prepare_training_data(spark: SparkSession, root: str, as_of: str | None = None, days: int = 1) -> DataFrame:
-    """Train and test rows of the encoded bid table of the last `days` days before `as_of`."""
-    return prepare(spark, root, as_of, days)
-
+    rows = split_bids(spark, root, as_of, days)
+    out = f"{job_dir(spark, 'prepare_training_data', tables=root)}/as_of={as_of}/days={days}"
+    return E.CategoryEncoder.fit(rows).write(rows, out, ["split", *E.PASSTHROUGH_COLUMNS], split_by="split", shuffle=18)
 
-def _fit(rows: DataFrame, dense_cols: list[str], vector_cols: list[str], widths: list[int], epochs: int,
-         seed: int = 0) -> tuple[BidPriceModel, object]:
-    """Standardise scalars with these (training) rows, then train the network."""
-    rows = drop_incomplete(rows, [*dense_cols, "actualBidPrice"])
-    stats = SC.fit_scaler(rows, dense_cols)
-    model = BidPriceModel({}, dense_cols, stats, vector_cols, widths)
-    inputs = model.inputs_from_vectors(rows, label="actualBidPrice")
-    state, history = fit_network(inputs, sum(widths), len(dense_cols), epochs=epochs, seed=seed)
-    model.params = state.params
-    return model, history
 
+def _complete(rows: DataFrame, split: str) -> DataFrame:
+    return drop_incomplete(rows.where(F.col("split") == split), [*DENSE_INPUTS, LABEL])
 
-def _vector_widths(df: DataFrame, vector_cols: Sequence[str]) -> list[int]:
-    first = df.select(*[F.unwrap_udt(F.col(c))["size"].alias(c) for c in vector_cols]).first()
-    return [int(first[c]) for c in vector_cols]
 
-
-def _trained(spark: SparkSession, root: str, epochs: int, extra: Sequence[str] = ()):
-    prepared = prepare(spark, root, extra=extra)
-    train = prepared.where(F.col("split") == "train")
-    widths = _vector_widths(prepared, VECTOR_COLUMNS)
-    model, history = _fit(train, DENSE_INPUTS, VECTOR_COLUMNS, widths, epochs)
-    return prepared, model, history
-
-
-def _scored_test(prepared: DataFrame, model: BidPriceModel, extra: Sequence[str] = ()) -> DataFrame:
-    test = drop_incomplete(prepared.where(F.col("split") == "test"), [*DENSE_INPUTS, "actualBidPrice"])
-    return model.predict_inputs(model.inputs_from_vectors(test, extra=list(extra), label="actualBidPrice"))
+def fit_bid_model(rows: DataFrame, epochs: int, shape: NetworkShape = NetworkShape()) -> tuple[BidModel, DataFrame]:
+    """The full bid model, trained on the complete train rows of a split bid table, and its history."""
+    inputs = input_rows(_complete(rows, "train"), DENSE_INPUTS, CATEGORIES, label=LABEL)
+    return fit_networks(inputs, DENSE_INPUTS, CATEGORIES, shape, epochs)
 
 
 def train_bid_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
     """Per-epoch training and validation error of the bid-price network (saved as a table)."""
-    _, _, history = _trained(spark, root, epochs)
+    _, history = fit_bid_model(split_bids(spark, root), epochs)
     path = f"{job_dir(spark, 'train_bid_model', tables=root)}/history"
-    spark.createDataFrame(history, "epoch int, loss double, mae double, mse double, val_loss double, "
-                                   "val_mae double, val_mse double").write.mode("overwrite").parquet(path)
+    history.drop("model").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def _scored_test(spark: SparkSession, root: str, epochs: int, extra: Sequence[str] = ()) -> DataFrame:
+    rows = split_bids(spark, root)
+    model, _ = fit_bid_model(rows, epochs)
+    return model.predict(model.inputs(_complete(rows, "test"), label=LABEL, extra=extra))
+
+
 def evaluate_bid_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
     """Test rows scored, with mean absolute and squared error."""
-    prepared, model, _ = _trained(spark, root, epochs)
-    return regression_metrics(_scored_test(prepared, model)).select(
-        F.col("rows").alias("test_rows"), "mae", "mse"
-    )
+    return regression_metrics(_scored_test(spark, root, epochs)).select(F.col("rows").alias("test_rows"), "mae", "mse")
 
 
 def bid_model_error_by_network(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
     """Test error of the bid model per ad network."""
-    prepared, model, _ = _trained(spark, root, epochs, extra=["actualNetworkId"])
-    scored = _scored_test(prepared, model, extra=["actualNetworkId"])
-    return regression_metrics(scored, by=["actualNetworkId"])
+    return regression_metrics(_scored_test(spark, root, epochs, ["actualNetworkId"]), by=["actualNetworkId"])
 
 
 def predict_bid_price(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
-    """One predicted price per encoded bid row (both splits); missing scalars count as their mean."""
-    prepared, model, _ = _trained(spark, root, epochs)
-    scored = model.predict_inputs(model.inputs_from_vectors(prepared, label="actualBidPrice"))
-    return scored.select("label", "prediction")
+    """One predicted price per bid row of the whole table; missing scalars count as their mean."""
+    model, _ = fit_bid_model(split_bids(spark, root), epochs)
+    return model.predict(model.inputs(T.bid_table(spark, root), label=LABEL)).select("label", "prediction")
 
 
 def save_and_reload_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
-    """Predictions of the trained model and of its saved-and-loaded copy on the test rows."""
-    prepared, model, _ = _trained(spark, root, epochs)
+    """Predictions of the trained model and of its stored copy, which encodes and scales the test rows by itself."""
+    rows = split_bids(spark, root)
+    model, _ = fit_bid_model(rows, epochs)
     path = f"{job_dir(spark, 'models', tables=root)}/bid_model"
-    model.save(spark, path)
-    loaded = BidPriceModel.load(spark, path)
-    test = prepared.where(F.col("split") == "test")
-    inputs = model.inputs_from_vectors(test, label="actualBidPrice")
-    both = loaded.predict_inputs(model.predict_inputs(inputs, "predicted"), "reloaded")
-    return both.select("predicted", "reloaded")
-
-
-# ---------------------------------------------------------------- request models
-
-
-class RequestModel:
-    """A bid model over request features: vocabularies, scaling statistics and network weights."""
-
-    def __init__(self, encoder: E.CategoryEncoder, model: BidPriceModel):
-        self.encoder = encoder
-        self.model = model
-
-    def inputs(self, rows: DataFrame, extra: Sequence[str] = (), label: str | None = None) -> DataFrame:
-        """Compact inputs of raw bid or request rows, indexed with the saved vocabularies."""
-        out = E.index_columns(rows, self.encoder.vocab, self.encoder.sizes, self.encoder.columns)
-        scaled = out.select(*extra, *([label] if label else []), *self.model._scaled_dense(),
-                            *[F.col(f"{p}__idx").cast("int").alias(f"__p{i}")
-                              for i, (_, p) in enumerate(self.encoder.columns)])
-        return model_inputs(scaled, self.model.dense_cols,
-                            [F.col(f"__p{i}") for i in range(len(self.encoder.columns))],
-                            self.model.offsets, label, extra)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.encoder.save(path)
-        self.model.save(spark, path)
+    model.save(path)
+    loaded = BidModel.load(spark, path)
+    test = rows.where(F.col("split") == "test")
+    both = model.predict(model.inputs(test, extra=test.columns), "predicted")
+    return loaded.predict(loaded.inputs(both, extra=["predicted"]), "reloaded").select("predicted", "reloaded")
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RequestModel:
-        return cls(E.CategoryEncoder.load(spark, path, REQUEST_ENCODED), BidPriceModel.load(spark, path))
 
+def trial_prediction(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
+    """Predictions of the untrained network for the first few training rows, to see that both fit together."""
+    needed = ["GDPRConsent", "dontTrack", "clearPrice", "floorPrice", LABEL, "actualResponseStatus"]
+    train = drop_incomplete(S.hash_split(T.bid_table(spark, root)).where(F.col("split") == "train"), needed).checkpoint(eager=True)
+    model, _ = fit_networks(input_rows(train, DENSE_INPUTS, CATEGORIES, label=LABEL), DENSE_INPUTS, CATEGORIES, epochs=0)
+    order = [F.col(c).asc_nulls_first() for c in BID_TABLE_COLUMNS]
+    first = train.orderBy(*order).limit(rows)
+    first = first.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1)
+    return model.predict(model.inputs(first, label=LABEL, extra=["position"])).select("position", "label", "prediction")
 
-def _model_path(spark: SparkSession, root: str, as_of: str) -> str:
-    return f"{job_dir(spark, 'models', tables=root)}/request_model/as_of={as_of}"
 
+def _side_by_side(rows: DataFrame, variants: Mapping[str, Sequence[str]], split: str) -> DataFrame:
+    """Input rows of one side of the split for every variant, each without its own list of inputs."""
+    part = _complete(rows, split)
+    return reduce(DataFrame.union, [input_rows(part, DENSE_INPUTS, CATEGORIES, F.lit(name), LABEL, without=without)
+                                    for name, without in variants.items()])
 
-def train_request_model(spark: SparkSession, root: str, as_of: str, days: int = 14,
-                        epochs: int = DEFAULT_EPOCHS) -> tuple[RequestModel, DataFrame]:
-    """Train on the hash split of the `days` before `as_of`, with train-only vocabularies and statistics.
 
-    Returns the model and the metrics row (as_of, train_rows, test_rows, test_mae, test_mse).
-    """
-    bids = _window_bids(spark, root, as_of, days)
-    rows = drop_incomplete(S.hash_split(bids)).checkpoint(eager=True)
-    train = rows.where(F.col("split") == "train")
-    encoder = E.CategoryEncoder.fit(train, REQUEST_ENCODED)
-    stats = SC.fit_scaler(train, REQUEST_DENSE_INPUTS)
-    widths = [encoder.sizes[p] + 1 for _, p in REQUEST_ENCODED]
-    net = BidPriceModel({}, REQUEST_DENSE_INPUTS, stats, [], widths)
-    model = RequestModel(encoder, net)
-    inputs = model.inputs(rows, extra=["split"], label="actualBidPrice").checkpoint(eager=True)
-    state, _ = fit_network(inputs.where(F.col("split") == "train").drop("split"), sum(widths),
-                           len(REQUEST_DENSE_INPUTS), epochs=epochs)
-    net.params = state.params
-    test = net.predict_inputs(inputs.where(F.col("split") == "test"))
-    counts = inputs.groupBy().agg(
-        F.count(F.when(F.col("split") == "train", F.lit(1))).alias("train_rows"),
-        F.count(F.when(F.col("split") == "test", F.lit(1))).alias("test_rows"),
-    ).first()
-    m = regression_metrics(test).first()
-    metrics = spark.createDataFrame(
-        [(dt.date.fromisoformat(as_of), counts["train_rows"], counts["test_rows"], m["mae"], m["mse"])],
-        "as_of date, train_rows bigint, test_rows bigint, test_mae double, test_mse double",
-    )
-    return model, metrics
-
-
-def retrain(spark: SparkSession, root: str, as_of: str, days: int = 14, epochs: int = DEFAULT_EPOCHS,
-            force: bool = True) -> DataFrame:
-    """Train and store the request model of `as_of`; without `force`, a day already stored is skipped."""
-    path = _model_path(spark, root, as_of)
-    if not force and path_exists(spark, f"{path}/metrics/_SUCCESS"):
-        return spark.read.parquet(f"{path}/metrics")
-    model, metrics = train_request_model(spark, root, as_of, days, epochs)
-    model.save(spark, path)
-    metrics.write.mode("overwrite").parquet(f"{path}/metrics")
-    return spark.read.parquet(f"{path}/metrics")
-
-
-def retrain_daily(spark: SparkSession, root: str, as_of: str | None = None, days: int = 14,
-                  epochs: int = DEFAULT_EPOCHS) -> DataFrame:
-    """Rebuild and store the request model from the `days` days before `as_of`; report its test error."""
-    return retrain(spark, root, as_of or next_day_after_log(spark, root), days, epochs, force=True)
-
-
-def retrain_days(spark: SparkSession, root: str, days_list: Sequence[str], days: int = 14,
-                 epochs: int = DEFAULT_EPOCHS) -> DataFrame:
-    """Backfill several run dates; dates already stored are skipped, so a restart resumes."""
-    out = None
-    for d in days_list:
-        m = retrain(spark, root, d, days, epochs, force=False)
-        out = m if out is None else out.unionByName(m)
-    return out
-
-
-def active_network_ids(spark: SparkSession, root: str, max_networks: int = 10_000) -> list[int]:
-    """Ids of active, non-mediation networks; the directory is small and its size is checked."""
-    nets = T.ad_networks(spark, root).where(F.col("active") & ~F.col("isMediation")).select("networkId")
-    ids = [r[0] for r in nets.limit(max_networks + 1).collect()]
-    if len(ids) > max_networks:
-        raise ValueError(f"more than {max_networks} candidate networks; score them in a join instead")
-    return sorted(ids)
-
-
-def score_requests(spark: SparkSession, root: str, day: str | None = None, epochs: int = DEFAULT_EPOCHS) -> DataFrame:
-    """Predicted bid of every active non-mediation network for every ad request of `day`.
-
-    Uses the stored request model of `day` (trained on the days before it),
-    training and storing it first if it is missing.
-    """
-    day = day or last_log_day(spark, root)
-    path = _model_path(spark, root, day)
-    retrain(spark, root, day, epochs=epochs, force=False)
-    model = RequestModel.load(spark, path)
-    from bidsmith.schema import BID_TABLE_BID_DDL, BID_TABLE_INPUT_COLUMNS
-
-    log = T.auction_log(spark, root, [*BID_TABLE_INPUT_COLUMNS, "sessionId"], BID_TABLE_BID_DDL)
-    requests = B.request_features(log.where(F.col("day") == day), keep=["sessionId", "eventTimestamp"])
-    return score_with(model, requests, active_network_ids(spark, root))
-
-
-def score_with(model: RequestModel, requests: DataFrame, networks: list[int]) -> DataFrame:
-    """One scored row per request and candidate network (the short network list is inlined, not joined)."""
-    pairs = requests.withColumn("actualNetworkId", F.explode(F.array(*[F.lit(int(n)) for n in networks])))
-    inputs = model.inputs(pairs, extra=["sessionId", "eventTimestamp", "actualNetworkId"])
-    return model.model.predict_inputs(inputs, "predicted_price").select(
-        "sessionId", "eventTimestamp", F.col("actualNetworkId").alias("networkId"), "predicted_price"
-    )
-
-
-def gate(scored: DataFrame, min_price: float = 0.01, explore: float = 0.05) -> DataFrame:
-    """Add `explore` (a stable hash of request and network picks about `explore` of pairs) and `send`."""
-    bucket = S.hash_bucket(["sessionId", "eventTimestamp", "networkId"], 10_000, "explore")
-    return scored.withColumn("explore", bucket < F.lit(int(round(explore * 10_000)))).withColumn(
-        "send", F.col("explore") | (F.col("predicted_price") >= F.lit(min_price))
-    )
-
-
-def gate_requests(spark: SparkSession, root: str, day: str | None = None, min_price: float = 0.01,
-                  explore: float = 0.05) -> DataFrame:
-    """Which (request, network) pairs to ask: predicted high enough, or picked for exploration."""
-    return gate(score_requests(spark, root, day), min_price, explore)
-
-
-def feature_ablation(spark: SparkSession, root: str, groups: dict[str, list[str]] | None = None,
+def feature_ablation(spark: SparkSession, root: str, groups: Mapping[str, Sequence[str]] | None = None,
                      epochs: int = DEFAULT_EPOCHS) -> DataFrame:
     """Test error of the bid model with all inputs and with each feature group removed.
 
-    A group lists the scalars and vector columns to leave out.  Rows are indexed once; a
-    variant trains on the same compact rows without the places of its group.  Variants
-    train side by side, since one alone seldom fills the cluster.
+    A group lists the bid-table columns to leave out.  All variants train side by side.
     """
     rows = S.hash_split(T.bid_table(spark, root)).checkpoint(eager=True)
-    enc = E.CategoryEncoder.fit(rows.where(F.col("split") == "train"))
-    # Vectors are never missing, so after encoding only scalars can be.
-    rows = drop_incomplete(rows, [*DENSE_INPUTS, "actualBidPrice"])
-    stats = SC.fit_scaler(rows.where(F.col("split") == "train"), DENSE_INPUTS)
-    widths = [enc.sizes[p] + 1 for _, p in E.ENCODED_COLUMNS]
-    full = RequestModel(enc, BidPriceModel({}, DENSE_INPUTS, stats, [], widths))
-    inputs = full.inputs(rows, extra=["split"], label="actualBidPrice").checkpoint(eager=True)
-
-    def error_without(name: str, removed: list[str]) -> tuple:
-        dense = [c for c in DENSE_INPUTS if c not in removed]
-        part = inputs.select(
-            "split", "label",
-            F.array(*[F.col("dense")[i] for i, c in enumerate(DENSE_INPUTS) if c in dense]).cast("array<double>").alias("dense"),
-            F.array(*[F.col("idx")[i] for i, c in enumerate(VECTOR_COLUMNS) if c not in removed]).cast("array<int>").alias("idx"),
-        )
-        state, _ = fit_network(part.where(F.col("split") == "train").drop("split"), sum(widths), len(dense), epochs=epochs)
-        model = BidPriceModel(state.params, dense, stats, [], widths)
-        m = regression_metrics(model.predict_inputs(part.where(F.col("split") == "test"))).first()
-        return name, m["rows"], m["mae"], m["mse"]
-
-    variants = {"all": [], "no_time": TIME_VECTORS, **(groups or {})}
-    with ThreadPool(min(len(variants), 8)) as pool:
-        out = pool.starmap(inheritable_thread_target(spark)(error_without), variants.items())
-    return spark.createDataFrame(out, "variant string, test_rows bigint, mae double, mse double")
-
-
-def fit_response_status(spark: SparkSession, root: str, max_iter: int = 30) -> DataFrame:
-    """Multinomial classifier of the response status from pre-auction features, scored on the hash-split test rows."""
+    variants = {"all": [], "no_time": TIME_INPUTS, **(groups or {})}
+    model, _ = fit_networks(_side_by_side(rows, variants, "train"), DENSE_INPUTS, CATEGORIES, epochs=epochs)
+    test = _side_by_side(rows, variants, "test").withColumn("variant", F.col("model"))
+    return regression_metrics(model.predict(test), by=["variant"]).withColumnRenamed("rows", "test_rows")
+
+
+def compare_network_shapes(spark: SparkSession, root: str, shapes: Mapping[str, NetworkShape] = SHAPES,
+                           epochs: int = DEFAULT_EPOCHS) -> DataFrame:
+    """Size and test error of several network designs, trained on the same rows."""
+    rows = S.hash_split(T.bid_table(spark, root)).checkpoint(eager=True)
+    widths = E.distinct_value_counts(rows.where(F.col("split") == "train")).agg(F.sum("width")).first()[0]
+    found = []
+    for name, shape in shapes.items():
+        model, _ = fit_bid_model(rows, epochs, shape)
+        error = regression_metrics(model.predict(model.inputs(_complete(rows, "test"), label=LABEL)))
+        size = shape.parameters(widths + len(DENSE_INPUTS))
+        found.append(error.select(F.lit(name).alias("shape"), F.lit(size).cast("long").alias("parameters"),
+                                  F.col("rows").alias("test_rows"), "mae", "mse"))
+    return reduce(DataFrame.union, found)
+
+
+def fit_response_status(spark: SparkSession, root: str, max_iter: int = 30, features: int = 1 << 14,
+                        shrinkage: float = 0.1) -> DataFrame:
+    """Multinomial classifier of the response status from pre-auction features, scored on the hash-split test rows.
+
+    Categories are hashed to a fixed number of features, so the coefficients do not grow with the vocabulary.
+    """
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    from bidsmith.plans.feature_queries import tag
-
-    tagged = S.hash_split(tag(T.bid_table(spark, root)).withColumnRenamed("label_price", "actualBidPrice"),
-                          ["actualDeviceId", "month", "dayOfMonth", "hour", "minute"])
-    rows = drop_incomplete(tagged.drop("actualBidPrice")).checkpoint(eager=True)
-    cols = [(c, p) for c, p in REQUEST_ENCODED]
-    enc = E.CategoryEncoder.fit(rows.where(F.col("split") == "train"), cols)
-    dense = ["GDPRConsent", "dontTrack", "genderBool", "floorPrice"]
-    encoded = enc.transform(rows.withColumn("label", F.col("label_status").cast("double")),
-                            keep=["split", "label", *dense])
-    encoded = encoded.select("split", "label", *[F.col(c).cast("double").alias(c) for c in dense],
-                             *[f"{p}_oneHotEncoded" for _, p in cols])
-    assembled = VectorAssembler(inputCols=[*dense, *[f"{p}_oneHotEncoded" for _, p in cols]],
-                                outputCol="features").transform(encoded).select("split", "label", "features")
-    assembled = assembled.checkpoint(eager=True)
-    # Strong shrinkage: with few complete rows and wide one-hot inputs the class priors must dominate.
-    lr = LogisticRegression(maxIter=max_iter, regParam=0.1, family="multinomial")
-    clf = lr.fit(assembled.where(F.col("split") == "train"))
-    pred = clf.transform(assembled.where(F.col("split") == "test")).select(
-        F.col("label").cast("int").alias("truth"), F.col("prediction").cast("int").alias("pred")
-    )
+    from pyspark.ml.feature import FeatureHasher
+
+    from bidsmith.plans.feature_queries import PRE_AUCTION_FEATURES
+
+    rows = drop_incomplete(S.hash_split(T.bid_table(spark, root)), [*PRE_AUCTION_FEATURES, "actualResponseStatus"])
+    texts = [c for c in PRE_AUCTION_FEATURES if c != "floorPrice"]
+    rows = rows.select("split", F.col("actualResponseStatus").cast("double").alias("label"), "floorPrice",
+                       *[F.col(c).cast("string").alias(c) for c in texts])
+    hasher = FeatureHasher(inputCols=PRE_AUCTION_FEATURES, outputCol="features", numFeatures=features)
+    rows = hasher.transform(rows).select("split", "label", "features").checkpoint(eager=True)
+    # With few complete rows and many features the class priors must dominate: shrinkage is strong, and features
+    # are not standardised, which would scale rare categories up.
+    lr = LogisticRegression(maxIter=max_iter, regParam=shrinkage, standardization=False, family="multinomial")
+    clf = lr.fit(rows.where(F.col("split") == "train"))
+    pred = clf.transform(rows.where(F.col("split") == "test")).select(
+        F.col("label").cast("int").alias("truth"), F.col("prediction").cast("int").alias("pred"))
     pairs = pred.select(F.inline(F.array(
         F.struct(F.col("truth").alias("status"), F.lit(1).alias("t"), F.lit(0).alias("p"),
                  (F.col("truth") == F.col("pred")).cast("int").alias("c")),
         F.struct(F.col("pred").alias("status"), F.lit(0).alias("t"), F.lit(1).alias("p"), F.lit(0).alias("c")),
     )))
-    return pairs.groupBy("status").agg(
-        F.sum("t").cast("long").alias("test_rows"),
-        F.sum("p").cast("long").alias("predicted_rows"),
-        F.sum("c").cast("long").alias("correct"),
-    )
-
-
-def latest_request_model(spark: SparkSession, root: str, epochs: int = DEFAULT_EPOCHS) -> RequestModel:
-    """The most recent request model stored by the daily retraining; one is trained if none is stored."""
-    base = f"{job_dir(spark, 'models', tables=root)}/request_model"
-    stored = path_exists(spark, f"{base}/as_of=*/metrics/_SUCCESS")
-    latest = spark.read.parquet(f"{base}/as_of=*/metrics").agg(F.max("as_of")).first()[0] if stored else None
-    if latest is None:
-        as_of = next_day_after_log(spark, root)
-        retrain(spark, root, as_of, epochs=epochs, force=True)
-    else:
-        as_of = latest.isoformat()
-    return RequestModel.load(spark, _model_path(spark, root, as_of))
-
-
-def append_days(spark: SparkSession, root: str, days: Sequence[str], path: str) -> DataFrame:
-    """Build the bid table of each landed day into a day-partitioned table at `path`.
-
-    Duplicates are removed within a day.  Each day replaces only its own
-    partition (dynamic partition overwrite), so days may come in any order and
-    a rerun of a day leaves the others untouched.
-    """
-    from bidsmith.schema import BID_TABLE_COLUMNS, BID_TABLE_DDL
-
-    log = T.bid_input(spark, root)
-    for day in days:
-        rows = B.bid_table(log.where(F.col("day") == F.lit(day))).withColumn("day", F.lit(day))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    return spark.read.schema(BID_TABLE_DDL + ", day string").parquet(path).select(*BID_TABLE_COLUMNS, "day")
-
-
-def append_daily_bids(spark: SparkSession, root: str, days: Sequence[str] | None = None) -> DataFrame:
-    """The day-partitioned bid table after appending every landed day (the last one twice, as a rerun)."""
-    if days is None:
-        days = [r[0] for r in T.auction_log(spark, root, ["day"]).select("day").distinct().collect()]
-        days = sorted(days) + sorted(days)[-1:]
-    path = f"{job_dir(spark, 'append_daily_bids', unique=True)}/bids"
-    return append_days(spark, root, days, path)
+    return pairs.groupBy("status").agg(F.sum("t").alias("test_rows"), F.sum("p").alias("predicted_rows"), F.sum("c").alias("correct"))

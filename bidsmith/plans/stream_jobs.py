@@ -1,8 +1,9 @@
 """Stream jobs over the raw message topic, and batch reports on its health.
 
 Each job reads `auction_messages` of a tables folder as a stream, runs to the
-end of the available records (`availableNow`), checkpoints its progress under
-the session's shared folder and returns its output table.  Run with a
+end of the available records (`availableNow`), and returns its output table.
+Progress and output lie in the shared folder, in one place for each tables
+folder, where the next application finds them and goes on from there.  Run with a
 processing-time trigger instead, the same code lands or aggregates records as
 they arrive.
 """
@@ -12,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsmith.operators.bids import request_features
 from bidsmith.plans import tables as T
+from bidsmith.plans.daily_jobs import candidate_networks, latest_request_model, score_with
 from bidsmith.session import job_dir
 from bidsmith.sources.log import read_message_stream
 from bidsmith.streaming import landing as L
@@ -42,7 +45,7 @@ def land(spark: SparkSession, root: str, folder: str) -> tuple[str, str]:
 
 def land_auction_events(spark: SparkSession, root: str) -> DataFrame:
     """Valid messages landed as log rows, partitioned by the UTC day and hour of the broker time."""
-    landed, _ = land(spark, root, job_dir(spark, "land_auction_events", unique=True))
+    landed, _ = land(spark, root, job_dir(spark, "land_auction_events", tables=root))
     return L.read_landed(spark, landed).select(*L.LANDED_COLUMNS)
 
 
@@ -75,7 +78,7 @@ def replay_message_range(spark: SparkSession, root: str, partition: int = 0, fir
 
     Without an explicit range, the middle half of the partition's offsets is replayed.
     """
-    folder = job_dir(spark, "replay_message_range", unique=True)
+    folder = job_dir(spark, "land_auction_events", tables=root)
     landed, quarantine = land(spark, root, folder)
     msgs = T.messages(spark, root)
     if first is None or last is None:
@@ -93,7 +96,7 @@ def _ok_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_bid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Winning and losing bid rows of each valid message, appended exactly once by the file sink."""
-    folder = job_dir(spark, "stream_bid_rows", unique=True)
+    folder = job_dir(spark, "stream_bid_rows", tables=root)
     rows = M.stream_bid_rows(_ok_stream(spark, root))
     q = (rows.writeStream.format("parquet").option("path", f"{folder}/rows")
          .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
@@ -121,14 +124,14 @@ def _complete_to_table(agg: DataFrame, folder: str) -> str:
 
 def stream_daily_yield(spark: SparkSession, root: str) -> DataFrame:
     """Running daily fill rate and mean winning bid over the stream, redeliveries counted once."""
-    folder = job_dir(spark, "stream_daily_yield", unique=True)
+    folder = job_dir(spark, "stream_daily_yield", tables=root)
     path = _complete_to_table(M.daily_yield_stream(_ok_stream(spark, root)), folder)
     return M.finish_daily_yield(spark.read.parquet(path))
 
 
 def stream_network_bid_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running bid count and mean price per network and response status over the stream."""
-    folder = job_dir(spark, "stream_network_bid_counts", unique=True)
+    folder = job_dir(spark, "stream_network_bid_counts", tables=root)
     path = _complete_to_table(M.network_bid_counts(M.stream_bid_rows(_ok_stream(spark, root))), folder)
     return spark.read.parquet(path)
 
@@ -137,23 +140,17 @@ def score_requests_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score each valid incoming ad request against every active non-mediation network.
 
     Uses the latest request model stored by the daily retraining (training one
-    first when none is stored).
+    first when none is stored).  Each micro-batch owns a partition of the output, which
+    a second run of the batch replaces.
     """
-    from bidsmith.plans import model_jobs as MJ
-
-    model = MJ.latest_request_model(spark, root)
-    networks = MJ.active_network_ids(spark, root)
-    folder = job_dir(spark, "score_requests_stream", unique=True)
-    req = M.as_log_rows(_ok_stream(spark, root))
-    from bidsmith.operators.bids import request_features
-
-    feats = request_features(req, keep=["partition", "offset"])
-    pairs = feats.withColumn("actualNetworkId", F.explode(F.array(*[F.lit(int(n)) for n in networks])))
-    inputs = model.inputs(pairs, extra=["partition", "offset", "actualNetworkId"])
-    scored = model.model.predict_inputs(inputs, "predicted_price").select(
-        "partition", "offset", F.col("actualNetworkId").alias("networkId"), "predicted_price"
-    )
-    q = (scored.writeStream.format("parquet").option("path", f"{folder}/scores")
-         .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.parquet(f"{folder}/scores")
+    model, day = latest_request_model(spark, root)
+    networks = candidate_networks(spark, root, day)
+    folder = job_dir(spark, "score_requests_stream", tables=root)
+
+    def score(messages: DataFrame, batch: int) -> None:
+        requests = request_features(M.as_log_rows(L.parse_messages(messages).where(F.col("reason") == "ok")), keep=["partition", "offset"])
+        score_with(model, day, requests, networks, ["partition", "offset"]).write.mode("overwrite").parquet(f"{folder}/scores/batch={batch}")
+
+    _run(_stream(spark, root).writeStream.option("checkpointLocation", f"{folder}/_checkpoint")
+         .foreachBatch(score).trigger(availableNow=True).start())
+    return spark.read.parquet(f"{folder}/scores").drop("batch")
