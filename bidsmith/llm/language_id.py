@@ -8,6 +8,7 @@ the next, so a word that occurs many times in a batch is read once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -137,12 +138,15 @@ def train(docs: DataFrame, text_col: str, lang_col: str) -> tuple[list[str], dic
     rows = docs.where(F.col(lang_col).isNotNull())
     share = SAMPLE_DOCUMENTS / max(1, rows.count())
     picked = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)), F.lit(1 << 30)) < share * (1 << 30)
-    words = F.slice(F.array_distinct(F.split(F.lower(text_col), r"\s+")), 1, SAMPLE_WORDS)
+    # The words of a text are picked by their hash, from all of it.
+    plain = F.translate(text_col, ascii_uppercase, ascii_lowercase)
+    words = F.transform(F.array_distinct(F.split(plain, r"\s+")), lambda w: F.struct(F.xxhash64(w).alias("hash"), w.alias("word")))
+    words = F.slice(F.sort_array(words), 1, SAMPLE_WORDS)["word"]
     sample = rows.where(picked & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), words.alias("words"))
     sample = sample.limit(SAMPLE_DOCUMENTS).collect()
     pairs = [(w.encode(), r.lang) for r in sample for w in r.words if w]
     if not pairs:
-        raise ValueError("language identification needs labelled texts to learn from")
+        return [], {}
     langs = sorted({lang for _, lang in pairs})
     return langs, fit([w for w, _ in pairs], np.array([langs.index(lang) for _, lang in pairs]), len(langs))
 
@@ -151,9 +155,12 @@ def identify_language(docs: DataFrame, learn_from: Column, text_col: str = "text
     """All columns of `docs`, with `lang_pred` and `lang_score` (0 to 1) for every row.
 
     Only rows where `learn_from` is true and `lang_col` is not null are learnt from.
-    Null texts and texts without any letter are `und`, with score 0.
+    Null texts and texts without any letter are `und`, with score 0, and so are all texts if
+    there is nothing to learn from.  An empty table gives no rows.
     """
     langs, network = train(docs.where(learn_from), text_col, lang_col)
+    if not langs:
+        return docs.drop("lang_pred", "lang_score").withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0)})
     network = docs.sparkSession.sparkContext.broadcast(network)
     names = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
     place = names.index(text_col)

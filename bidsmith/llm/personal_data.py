@@ -95,14 +95,16 @@ def _draw(part: Column, attempt: Column, key: str) -> Column:
 
     cyrillic = value.rlike(r"^\p{IsCyrillic}")
     syllables = F.when(cyrillic, F.array(*map(F.lit, _CYRILLIC))).otherwise(F.array(*map(F.lit, _LATIN)))
-    stem = F.initcap(F.concat(*(F.get(syllables, number(i, 16).cast("int")) for i in range(5))))
+    # After some clashes names, addresses and secrets grow, so that one is free at last.
+    more = F.greatest(attempt - 3, F.lit(0))
+    stem = F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), more + 4), lambda i: F.get(syllables, (F.conv(
+        F.substr(digest, i % 16 * 8 + 1, F.lit(8)), 16, 10).cast("long") % 16).cast("int"))), ""))
     ending = F.when(kind == "female", F.when(cyrillic, "на").otherwise("na")).when(
         kind == "male", F.when(cyrillic, "н").otherwise("n")).otherwise(F.when(cyrillic, "р").otherwise("r"))
 
-    # Few characters of a password may be letters or digits; after some clashes it grows, so that one is free at last.
-    longer = F.when(attempt > 3, F.substr(letters, F.lit(1), attempt)).otherwise("")
+    longer = F.substr(letters, F.lit(1), more)
 
-    return (F.when(kind == "email", F.concat(same_shape(F.regexp_replace(value, r"\.[^.]*$", ""), letters), F.lit(".example")))
+    return (F.when(kind == "email", F.concat(longer, same_shape(F.regexp_replace(value, r"\.[^.]*$", ""), letters), F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", number(0, 223).cast("int") + 1, number(1, 256), number(2, 256), number(3, 256)))
             .when(kind == "phone", F.concat(F.substring(value, 1, 1), same_shape(F.substr(value, F.lit(2)), letters)))
             .when(kind == "card", F.concat(body, check))

@@ -213,3 +213,18 @@ def test_language_id(spark):
     found = identify_language(spark.createDataFrame(rows, "doc_id int, text string, lang string"), F.col("doc_id") < 80).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 200 else "und") for r in found)
     assert all(0 <= r.lang_score <= 1 for r in found)
+
+
+def test_short_entities_get_distinct_surrogates(spark):
+    """More short addresses and one-letter-apart names than their format has surrogates for; made up."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(i, f"write to {a}@{b}.com now") for i, (a, b) in enumerate((a, b) for a in letters for b in letters)]
+    found = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    assert len({r.text for r in found}) == len(rows) == 676
+    assert all(r.text.startswith("write to ") and r.text.endswith(".example now") for r in found)
+
+
+def test_language_of_little(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert {(r.lang_pred, r.lang_score) for r in identify_language(docs, F.lit(True)).collect()} == {("und", 0.0)}
+    assert identify_language(docs.limit(0), F.lit(True)).count() == 0

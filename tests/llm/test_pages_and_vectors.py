@@ -1,6 +1,7 @@
 """Page, address, vector and tokenizer operators on small made-up rows."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -70,3 +71,15 @@ def test_pieces(spark):
     draws = [words.encode("the cat", seed, 1)[0] for seed in range(4000)]
     likely = [d for d in draws if len(d[0]) == min(len(x[0]) for x in draws)]
     assert abs(len(likely) / 4000 - np.exp(likely[0][1])) < 0.03
+
+
+def test_text_after_empty_and_unclosed_elements(spark):
+    article = "<article><h1>Title</h1><p>Before.</p>{}<p>After the break, more text.</p></article>"
+    odd = ['<svg width="1"/>', '<iframe src="x"/>', "<button-group>", "<svg><title>x</title></svg>"]
+    rows = [(i, "u", article.format(x)) for i, x in enumerate(odd)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 4 and all(r.text.endswith("After the break, more text.") for r in found)
+    begin = time.perf_counter()
+    for tag in ("<a ", "<script ", "<! ", "<a '"):
+        parse(tag * 20_000)
+    assert time.perf_counter() - begin < 4
