@@ -1,45 +1 @@
-"""Scalar column functions for auction fields."""
-
-from bidsmith.functions.codes import (
-    AUCTION_TYPES,
-    CONNECTION_TYPES,
-    INVENTORY_TYPES,
-    LOCATION_TYPES,
-    RESPONSE_STATUSES,
-    auction_type_code,
-    calendar_features,
-    code_of,
-    connection_type_code,
-    device_os_code,
-    event_date,
-    event_time,
-    fill_blank,
-    first_category,
-    gender_flag,
-    inventory_type_code,
-    location_type_code,
-    parse_age,
-    response_status_code,
-)
-
-__all__ = [
-    "AUCTION_TYPES",
-    "CONNECTION_TYPES",
-    "INVENTORY_TYPES",
-    "LOCATION_TYPES",
-    "RESPONSE_STATUSES",
-    "auction_type_code",
-    "calendar_features",
-    "code_of",
-    "connection_type_code",
-    "device_os_code",
-    "event_date",
-    "event_time",
-    "fill_blank",
-    "first_category",
-    "gender_flag",
-    "inventory_type_code",
-    "location_type_code",
-    "parse_age",
-    "response_status_code",
-]
+"""Column functions for the coded and calendar fields of the log."""

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from bidsmith.operators.bids import request_features
 from bidsmith.plans import tables as T
 from bidsmith.plans.daily_jobs import candidate_networks, latest_request_model, score_with
-from bidsmith.session import job_dir
-from bidsmith.sources.log import read_message_stream
+from bidsmith.session import job_dir, path_exists
+from bidsmith.sources.log import read_message_stream, table_path
 from bidsmith.streaming import landing as L
 from bidsmith.streaming import metrics as M
 
@@ -27,6 +27,10 @@ ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
+    """The topic's records: a single file, or a folder to which files are added."""
+    path = table_path(root, "auction_messages")
+    if path_exists(spark, f"{path}/*"):
+        return read_message_stream(spark, path)
     return read_message_stream(spark, root, file_glob="auction_messages.parquet")
 
 
