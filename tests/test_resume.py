@@ -22,7 +22,7 @@ print("landed", land_auction_events(spark, sys.argv[1]).select("topic", "partiti
 
 def test_second_application_resumes(spark):
     folder = tempfile.mkdtemp(prefix="resume-")
-    messages = spark.read.parquet(f"{tables_dir()}/auction_messages.parquet").where("partition < 2 AND timestamp < '2026-11-01 06:00:00'")
+    messages = spark.read.parquet(f"{tables_dir()}/auction_messages.parquet").where("partition < 2 AND timestamp < '2026-11-02'")
     env = os.environ | {"PYTHONPATH": str(Path(__file__).resolve().parents[1])}
     landed = []
     for part in (0, 1):
