@@ -1,7 +1,9 @@
 """Page, address, vector and tokenizer operators on small made-up rows."""
 
+import math
 import os
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidsmith.llm.main_text import extract_main_text, marginals, parse
 from bidsmith.llm.nearest import nearest
-from bidsmith.llm.pieces import decode_pieces, encode_texts, vocabulary
+from bidsmith.llm.pieces import SHARPNESS, decode_pieces, default_model, encode_texts, vocabulary
 from bidsmith.llm.url_filter import judge_urls
 
 
@@ -65,12 +67,6 @@ def test_pieces(spark):
     found = decode_pieces(encode_texts(docs, samples=3)).collect()
     assert all(r.text == (texts[r.doc_id] or "") for r in found)
     assert len({(r.doc_id, tuple(r.pieces)) for r in found}) == len(found) > len(texts)
-    # The first draw follows the lattice's probabilities.
-    words = vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    words.learn(["the cat"])
-    draws = [words.encode("the cat", seed, 1)[0] for seed in range(4000)]
-    likely = [d for d in draws if len(d[0]) == min(len(x[0]) for x in draws)]
-    assert abs(len(likely) / 4000 - np.exp(likely[0][1])) < 0.03
 
 
 def test_text_after_empty_and_unclosed_elements(spark):
@@ -83,3 +79,49 @@ def test_text_after_empty_and_unclosed_elements(spark):
     for tag in ("<a ", "<script ", "<! ", "<a '"):
         parse(tag * 20_000)
     assert time.perf_counter() - begin < 4
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer model")
+def test_pieces_against_all_segmentations():
+    """Draws of one word follow the probabilities of an enumeration, and inclusion scores weigh them back to one."""
+    words, text = vocabulary(default_model()), "international"
+    pieces = [i for i, t in enumerate(words.text) if t and t in " " + text and i not in words.byte]
+    rank = {i: k for k, i in enumerate(i for i in range(len(words.text)) if i > 2 and i not in words.byte)}
+
+    def ways(left):
+        if not left:
+            yield (), 1.0
+        for i in pieces:
+            if left.startswith(words.text[i]):
+                for way, weight in ways(left[len(words.text[i]) :]):
+                    yield (i, *way), weight * (rank[i] + 10.0) ** -SHARPNESS
+
+    weight = dict(ways(" " + text))
+    prob = {way: w / sum(weight.values()) for way, w in weight.items()}
+    n, first, total, often = 4000, Counter(), 0.0, Counter()
+    for found in words.encode([text] * n, list(range(0, 1000 * n, 1000)), 5):
+        drawn = [tuple(ids.tolist()) for ids, _, _ in found]
+        assert len(set(drawn)) == 5
+        assert all(logp == pytest.approx(math.log(prob[way]), abs=1e-4) for way, (_, logp, _) in zip(drawn, found))
+        first[drawn[0]] += 1
+        often.update(drawn[:2])
+        total += sum(prob[way] / inclusion for way, (_, _, inclusion) in zip(drawn, found))
+    assert total / n == pytest.approx(1, abs=0.02)
+    for way, p in prob.items():
+        second = sum(q * p / (1 - q) for other, q in prob.items() if other != way)
+        assert first[way] / n == pytest.approx(p, abs=0.03) and often[way] / n == pytest.approx(p + second, abs=0.03)
+    # A text with few ways gives them all, once.
+    few = next(iter(words.encode(["ab"], [1], 50)))
+    assert 2 <= len(few) < 50 and sum(math.exp(logp) for _, logp, _ in few) == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer model")
+def test_pieces_keep_long_and_space_runs():
+    words = vocabulary(default_model())
+    [found] = words.encode(["x" + " " * 17 + "y"], [3], 1)
+    assert max(len(words.text[i]) for i in found[0][0]) > 12
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer model")
+def test_pieces_of_no_rows(spark):
+    assert encode_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
