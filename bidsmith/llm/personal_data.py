@@ -46,6 +46,12 @@ _LATIN = ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "te"
 _CYRILLIC = ("ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ру", "са", "те", "ви", "зо", "лу", "ми")
 
 
+def _other_number(found: Column) -> Column:
+    """Whether a match only looks like a card: time stamps and order numbers fail the check of the last digit."""
+    digits = F.regexp_replace(found, "[ -]", "")
+    return digits.rlike("^[0-9]{13,19}$") & ~F.call_function("luhn_check", digits)
+
+
 def _kind(found: Column) -> Column:
     kind = F.when(found.rlike("^" + _TITLE), "name")
     for name in ("email", "ip", "phone", "card"):
@@ -146,8 +152,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """All rows and columns of `docs`, with `text_col` rewritten and `n_replaced` added.
 
     Detected are e-mail and IP addresses, phone and card numbers, access keys,
-    passwords and tokens, and names after a title.  Texts without any, and null and
-    empty texts, stay as they are.  A column `n_replaced` of the input is replaced.
+    passwords and tokens, and names after a title.  Numbers whose last digit is not a
+    card's check digit are no cards.  Texts without any entity, and null and empty
+    texts, stay as they are.  A column `n_replaced` of the input is replaced.
     """
     docs = docs.drop("n_replaced")
     text = F.col(f"`{text_col}`")
@@ -156,15 +163,16 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     # A digest of the text ties it to its surrogates.
     held = docs.where(some).withColumn("_text", F.sha2(text, 256))
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    parts = held.select("_text", F.explode(F.array_distinct(F.flatten(F.transform(found, _parts)))).alias("part")).distinct()
+    entities = F.filter(found, lambda m: ~_other_number(m))
+    parts = held.select("_text", F.explode(F.array_distinct(F.flatten(F.transform(entities, _parts)))).alias("part")).distinct()
     table = surrogate_table(parts.select("part").distinct(), key)
     pairs = F.map_from_entries(F.collect_list(F.struct("part", "surrogate")))
     maps = salted_join(parts, table, "part").groupBy("_text").agg(pairs.alias("_surrogates"))
-    joined = salted_join(held, maps, "_text")
+    joined = salted_join(held, maps, "_text", "left")
     between = F.split(text, ANY, -1)
-    dressed = F.transform(found, lambda m: _dress(m, F.col("_surrogates")))
+    dressed = F.transform(found, lambda m: F.when(_other_number(m), m).otherwise(_dress(m, F.col("_surrogates"))))
     new = F.array_join(F.zip_with(between, F.array_append(dressed, F.lit("")), lambda a, b: F.concat(a, b)), "")
-    rewritten = joined.withColumns({text_col: new, "n_replaced": F.size(found)})
+    rewritten = joined.withColumns({text_col: new, "n_replaced": F.size(entities)})
     return others.unionByName(rewritten.select(*(f"`{c}`" for c in others.columns)))
 
 

@@ -173,7 +173,7 @@ def test_language_model_reads_six_bytes_back(spark):
 
 def test_personal_data(spark):
     # Made-up people and numbers.
-    rows = ["Mail Bob.Lee42@mail8.example.com or bob.lee42@mail8.example.com", "at 198.51.100.7. Card 4000 1234 5678 9010, 4000123456789010",
+    rows = ["Mail Bob.Lee42@mail8.example.com or bob.lee42@mail8.example.com", "at 198.51.100.7. Card 4000 1234 5678 9017, 4000123456789017",
             "Call +1 (988) 555-2485", "Mr. John Smith, Mrs Anna Smith", "nothing here", None, "", "a." * 5000 + "1" * 5000]
     found = replace_personal_data(spark.createDataFrame([(i, t, 9) for i, t in enumerate(rows)], "i int, text string, n_replaced int"), "k")
     new = {r.i: r.text for r in found.collect()}
@@ -181,7 +181,7 @@ def test_personal_data(spark):
     first, second = re.findall(r"\S+@\S+", new[0])
     assert first == second != "bob.lee42@mail8.example.com"
     spaced, plain = re.search(r"Card (.*), (\d+)", new[1]).groups()
-    assert spaced.replace(" ", "") == plain and re.fullmatch(r"(\d{4} ){3}\d{4}", spaced) and plain != "4000123456789010"
+    assert spaced.replace(" ", "") == plain and re.fullmatch(r"(\d{4} ){3}\d{4}", spaced) and plain != "4000123456789017"
     assert re.fullmatch(r"Call \+\d \(\d{3}\) \d{3}-\d{4}", new[2]) and "988" not in new[2]
     he, she = re.fullmatch(r"Mr\. (.*), Mrs (.*)", new[3]).groups()
     assert he.split()[1] == she.split()[1] and he.split()[0].endswith("n") and she.split()[0].endswith("na")
@@ -228,3 +228,16 @@ def test_language_of_little(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
     assert {(r.lang_pred, r.lang_score) for r in identify_language(docs, F.lit(True)).collect()} == {("und", 0.0)}
     assert identify_language(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_other_numbers_stay(spark):
+    """Time stamps and order numbers are no cards, alone or beside one; made up."""
+    rows = [(1, "at 1704067207179 ms"), (2, "order 4000 1234 5678 9010"), (3, "1704067207179 paid by 4000123456789017"), (4, "1704067207179")]
+    found = replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()
+    new = {r.doc_id: (r.text, r.n_replaced) for r in found}
+    assert [new[i] for i in (1, 2, 4)] == [(text, 0) for i, text in rows if i != 3]
+    assert new[3][0].startswith("1704067207179 paid by ") and not new[3][0].endswith("4000123456789017") and new[3][1] == 1
+
+
+def test_personal_data_of_no_rows(spark):
+    assert replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "key").count() == 0
