@@ -24,6 +24,8 @@ from bidsmith.llm.words import Lookup, hash_words, mix, slices, split_words
 ORDER = 7
 # Arcs of this many bytes in all, at most 256**SHORT, are weighed at once and sent to every task.
 SHORT = 3
+# Weight of the next shorter context, for each kind of byte seen after a context.  Above 1, rare contexts count less.
+BACKOFF = 4
 # Closes every text and precedes its first byte; no word holds it.
 END = b"\n"
 # Buckets there are at least, and bytes of text for each further one.
@@ -97,7 +99,7 @@ def _weigh(arcs: np.ndarray, counts: np.ndarray, below: np.ndarray, lengths: ran
         n = np.bincount(place, counts, len(shorter))
         new = np.concatenate([[True], shorter[1:] >> 8 != shorter[:-1] >> 8])
         first, context = np.flatnonzero(new), np.cumsum(new) - 1
-        kinds = np.maximum(1, np.add.reduceat((n > 0).astype(np.int64), first))[context][place]
+        kinds = BACKOFF * np.maximum(1, np.add.reduceat((n > 0).astype(np.int64), first))[context][place]
         below = (n[place] + kinds * below) / (np.add.reduceat(n, first)[context][place] + kinds)
     return below
 

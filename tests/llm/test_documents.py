@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bidsmith.llm.decontaminate import benchmark_hits
 from bidsmith.llm.language_id import identify_language
-from bidsmith.llm.language_model import ORDER, score_documents
+from bidsmith.llm.language_model import BACKOFF, ORDER, score_documents
 from bidsmith.llm.passages import COVERS, remove_repeated_passages
 from bidsmith.llm.personal_data import replace_personal_data
 from bidsmith.llm.simhash import fingerprint, near_duplicates
@@ -158,7 +158,8 @@ def test_language_model_keeps_rare_contexts(spark):
     def probability(arc):
         below = probability(arc[1:]) if len(arc) > 1 else 1 / 256
         context = arc[:-1]
-        return (arcs[len(context)][arc] + kinds[context] * below) / (seen[context] + kinds[context]) if seen[context] else below
+        backoff = BACKOFF * kinds[context]
+        return (arcs[len(context)][arc] + backoff * below) / (seen[context] + backoff) if seen[context] else below
 
     for r in got:
         assert r.score == pytest.approx(sum(n * math.log10(probability(run)) for run, n in steps[r.id].items()), rel=1e-5)
