@@ -127,7 +127,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     homes = prints.mapInArrow(place(0), "anchor long, print long").withColumnRenamed("print", "a")
     copies = prints.mapInArrow(place(max_bits), "anchor long, print long").withColumnRenamed("print", "b")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return homes.join(copies, "anchor").where(near).select("a", "b")
+    # Each fingerprint has dozens of copies, which Spark's size estimate misses: they must not be broadcast.
+    return homes.join(copies.hint("merge"), "anchor").where(near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
