@@ -14,12 +14,13 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner",
     """Join `rows` to `table`, which has one narrow row per key.
 
     `table` is repeated `salts` times, and the rows of a key are dealt over the
-    repeats, so a key that holds a third of all rows spreads over many tasks.
+    repeats, so a key that holds a third of all rows spreads over many tasks.  Spark's
+    size estimate misses the repeats, so the join is kept from broadcasting them.
     """
     others = [F.col(f"`{c}`") for c in rows.columns if c != key] or [F.lit(0)]
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*others), F.lit(salts)).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
