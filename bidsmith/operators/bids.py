@@ -6,9 +6,9 @@ distinct bid: the 36 request features followed by six bid columns.
 
 `bid_table` builds both kinds of row from a single scan: each request's
 features are computed once, its winner (if any) and its kept losing bids are
-put into one array, and one `inline` generates the rows.  The duplicate
-removal is a hash aggregate over all 42 columns with a map-side partial
-aggregate, so repeated deliveries collapse before the shuffle.
+put into one array, and one `inline` generates the rows.  For the duplicate
+removal, requests are shuffled with their array by their features, so each
+request travels once, not once for each bid; equal bids are merged where they land.
 """
 
 from __future__ import annotations
@@ -41,6 +41,9 @@ MEDIATION_NETWORKS = (628, 629, 630, 631, 632, 633, 634, 635, 689)
 # Answers dropped from the losing bids: optimised out or throttled by the exchange.
 EXCLUDED_STATUSES = ("BidNetworkOutOptimization", "DemandQpsThrottling")
 
+# Request features that place equal requests together; prices are left out, as 0.0 equals -0.0.
+PLACING_COLUMNS = [c for c in REQUEST_FEATURE_COLUMNS if c not in ("clearPrice", "floorPrice")]
+
 WINNER_COLUMNS = ["winnerBidderGroup", "adNetworkId", "winBid", "extractedCampaignId", "creativeId", "seatId"]
 
 
@@ -202,10 +205,13 @@ def bid_rows(
     networks: Sequence[int] = MEDIATION_NETWORKS,
     statuses: Sequence[str] = EXCLUDED_STATUSES,
     keep: Sequence[str] = (),
+    together: bool = False,
 ) -> DataFrame:
     """Winning and losing rows of every ad request from one scan, repeats kept.
 
-    `keep` carries further log columns (such as the record's offset) onto every row.
+    `keep` carries further log columns (such as the record's offset) onto every row.  With
+    `together`, requests with equal features are first brought to the same task.  Equal rows
+    then lie together too, and can be merged without sending each bid with all its features.
     """
     feats = request_features(log, keep=["bids", *keep])
     winner = F.when(_is_winner(groups, formats), F.array(_winner_bid())).otherwise(
@@ -216,6 +222,9 @@ def bid_rows(
                  lambda b: _kept_bid(b, networks, statuses)),
         _loser_bid,
     )
+    if together:
+        feats = feats.select(*REQUEST_FEATURE_COLUMNS, *keep, F.concat(winner, losers).alias("_bids")).repartition(*PLACING_COLUMNS)
+        return feats.select(*REQUEST_FEATURE_COLUMNS, *keep, F.inline("_bids"))
     return feats.select(*REQUEST_FEATURE_COLUMNS, *keep, F.inline(F.concat(winner, losers)))
 
 
@@ -228,7 +237,7 @@ def _bid_struct_ddl() -> str:
 
 def bid_table(log: DataFrame, distinct: bool = True, **kwargs) -> DataFrame:
     """The 42-column bid table: distinct winning and losing bids of all ad requests."""
-    rows = bid_rows(log, **kwargs).select(*BID_TABLE_COLUMNS)
+    rows = bid_rows(log, together=distinct, **kwargs).select(*BID_TABLE_COLUMNS)
     return rows.distinct() if distinct else rows
 
 

@@ -160,5 +160,14 @@ def null_and_empty_counts(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no NULL (and no NaN) in any column of `subset` (all columns by default)."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    """Rows with no NULL (and no NaN) in any column of `subset` (all columns by default).
+
+    Each column has a condition of its own, so that Spark can test it as early as the column is known.
+    """
+    kinds = {f.name: f.dataType for f in df.schema}
+    known = F.lit(True)
+    for c in subset or df.columns:
+        known = known & F.col(f"`{c}`").isNotNull()
+        if isinstance(kinds[c], (DoubleType, FloatType)):
+            known = known & ~F.isnan(F.col(f"`{c}`"))
+    return df.where(known)

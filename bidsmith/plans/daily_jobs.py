@@ -21,7 +21,7 @@ from bidsmith.operators.profile import drop_incomplete
 from bidsmith.plans import tables as T
 from bidsmith.plans.model_jobs import CATEGORIES, DEFAULT_EPOCHS, DENSE_INPUTS, LABEL, last_log_day, next_day_after_log
 from bidsmith.schema import BID_TABLE_BID_DDL, BID_TABLE_COLUMNS, BID_TABLE_DDL, BID_TABLE_INPUT_COLUMNS
-from bidsmith.session import job_dir, path_exists
+from bidsmith.session import job_dir, path_exists, stored
 from bidsmith.sources.log import days_before
 
 # Known only after the auction, so left out of models that score requests.
@@ -41,7 +41,7 @@ def window_bids(log: DataFrame, served: Sequence[str], days: int = TRAINING_DAYS
     that hold one of them.
     """
     read = sorted({d for day in served for d in days_before(day, days)})
-    rows = B.bid_rows(log.where(F.col("day").isin(read)), keep=["day"])
+    rows = B.bid_rows(log.where(F.col("day").isin(read)), keep=["day"], together=True)
     rows = rows.groupBy(*BID_TABLE_COLUMNS).agg(F.collect_set("day").alias("landed"))
     later = F.transform("landed", lambda d: F.transform(F.sequence(F.lit(1), F.lit(days)), lambda n: F.date_add(F.to_date(d), n).cast("string")))
     windows = F.array_intersect(F.flatten(later), F.array(*map(F.lit, served)))
@@ -54,7 +54,7 @@ def fit_request_models(log: DataFrame, served: Sequence[str], days: int = TRAINI
 
     Vocabularies and statistics come from the train rows of each window alone.
     """
-    rows = drop_incomplete(S.hash_split(window_bids(log, served, days))).checkpoint(eager=True)
+    rows = stored(drop_incomplete(S.hash_split(window_bids(log, served, days))), "windows")
     train = input_rows(rows.where(F.col("split") == "train"), REQUEST_DENSE, REQUEST_CATEGORIES, F.col("model"), LABEL)
     model, _ = fit_networks(train, REQUEST_DENSE, REQUEST_CATEGORIES, epochs=epochs)
     return model, rows
@@ -127,7 +127,7 @@ def backtest(log: DataFrame, days: int = TRAINING_DAYS, epochs: int = DEFAULT_EP
     landed = _landed_days(log)
     served = [d for d in landed if set(days_before(d, days)) & set(landed)]
     model, _ = fit_request_models(log, served, days, epochs)
-    rows = drop_incomplete(B.bid_rows(log.where(F.col("day").isin(served)), keep=["day"]).distinct(), [*NEEDED, LABEL])
+    rows = drop_incomplete(B.bid_rows(log.where(F.col("day").isin(served)), keep=["day"], together=True).distinct(), [*NEEDED, LABEL])
     scored = model.predict(model.inputs(rows, F.col("day"), LABEL, extra=["day"]))
     error = F.col("prediction") - F.col("label")
     return scored.groupBy("day").agg(

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -51,6 +51,17 @@ def job_dir(spark: SparkSession, name: str, unique: bool = False, tables: str |
     return path
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as a new Parquet table under the shared folder and read again.
+
+    Like a checkpoint it cuts the lineage, but wide rows take a fraction of the room, and later
+    steps read only the columns that they use.
+    """
+    path = f"{job_dir(df.sparkSession, name, unique=True)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path pattern, in any store that Spark reads."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
