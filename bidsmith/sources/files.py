@@ -28,9 +28,9 @@ VECTOR_JSON_DDL = "type tinyint, size int, indices array<int>, values array<doub
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite `path` with comma-separated text and a header row (one file per task unless `single_file`)."""
+    """Overwrite `path` with gzipped comma-separated text and a header row (one file per task unless `single_file`)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_CSV_OPTIONS, compression="gzip").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
