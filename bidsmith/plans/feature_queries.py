@@ -19,7 +19,7 @@ from bidsmith.operators import scaling as SC
 from bidsmith.operators.reports import bids_in_request
 from bidsmith.plans import tables as T
 from bidsmith.schema import BID_TABLE_COLUMNS, BID_TABLE_DDL, REQUEST_FEATURE_COLUMNS
-from bidsmith.session import job_dir
+from bidsmith.session import job_dir, stored
 from bidsmith.sources import files
 
 # Columns kept as features by `tag_labels`: known before the auction.
@@ -88,7 +88,7 @@ def vocabulary_sizes_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_bids(spark: SparkSession, root: str) -> DataFrame:
     """The bid table with its 35 categorical columns one-hot encoded; the vocabularies are stored for later use."""
-    bids = T.bid_table(spark, root).checkpoint(eager=True)
+    bids = stored(T.bid_table(spark, root), "bids")
     encoder = E.CategoryEncoder.fit(bids)
     encoder.save(job_dir(spark, "encode_bids", tables=root))
     return encoder.transform(bids)
@@ -96,7 +96,7 @@ def encode_bids(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_with_train_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Both sides of the hash split encoded with vocabularies of training rows only."""
-    rows = S.hash_split(T.bid_table(spark, root)).checkpoint(eager=True)
+    rows = stored(S.hash_split(T.bid_table(spark, root)), "split_bids")
     enc = E.CategoryEncoder.fit(rows.where(F.col("split") == "train"))
     return enc.transform(rows, keep=["split", *E.PASSTHROUGH_COLUMNS])
 
@@ -125,7 +125,7 @@ def minmax_scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_price_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
     """Bid rows whose prices lie within the quartile fences (Q1 - k IQR, Q3 + k IQR)."""
-    bids = T.bid_table(spark, root).checkpoint(eager=True)
+    bids = stored(T.bid_table(spark, root), "bids")
     cols = ["clearPrice", "floorPrice", "actualBidPrice"]
     q = {(r["column"], r["q"]): r["quantile"] for r in P.exact_quantiles(bids, cols, (0.25, 0.75)).collect()}
     cond = F.lit(True)
@@ -177,7 +177,7 @@ def export_encoded_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
     """How far each encoded column's values on a landed day have moved from the days before it."""
-    bids = B.bid_rows(T.bid_input(spark, root), keep=["day"]).distinct().checkpoint(eager=True)
+    bids = stored(B.bid_rows(T.bid_input(spark, root), keep=["day"], together=True).distinct(), "bids")
     return D.feature_drift(bids, days=days)
 
 
