@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsmith.model.estimator import BidModel, fit_networks, input_rows, regression_metrics
+from bidsmith.model.estimator import BidModel, fit_networks, regression_metrics, training_rows
 from bidsmith.operators import bids as B
 from bidsmith.operators import sampling as S
 from bidsmith.operators.profile import drop_incomplete
@@ -55,7 +55,7 @@ def fit_request_models(log: DataFrame, served: Sequence[str], days: int = TRAINI
     Vocabularies and statistics come from the train rows of each window alone.
     """
     rows = stored(drop_incomplete(S.hash_split(window_bids(log, served, days))), "windows")
-    train = input_rows(rows.where(F.col("split") == "train"), REQUEST_DENSE, REQUEST_CATEGORIES, F.col("model"), LABEL)
+    train = training_rows(rows.where(F.col("split") == "train"), REQUEST_DENSE, REQUEST_CATEGORIES, LABEL, F.col("model"))
     model, _ = fit_networks(train, REQUEST_DENSE, REQUEST_CATEGORIES, epochs=epochs)
     return model, rows
 

@@ -1,8 +1,13 @@
-"""Bids are merged with little shuffling; the log rows are made up for these tests."""
+"""Bids are merged, learnt from and scored with little shuffling; the rows are made up for these tests."""
 
+from pathlib import Path
+
+from bidsmith.model.estimator import fit_networks, training_rows
+from bidsmith.model.network import NetworkShape
 from bidsmith.operators import bids as B
 from bidsmith.operators.profile import drop_incomplete
 from bidsmith.schema import BID_TABLE_BID_DDL, BID_TABLE_INPUT_COLUMNS, log_read_schema
+from bidsmith.session import shared_dir
 
 
 def log(spark):
@@ -30,3 +35,27 @@ def test_incomplete_requests_are_dropped_before_the_shuffle(spark):
     steps = plan(needed)
     assert "isnotnull(clearPrice" in steps[steps.index("Exchange"):]
     assert {r.publisherId for r in needed.collect()} == {1, 3}
+
+
+def test_training_sends_the_parameters_of_a_request_to_one_shard(spark):
+    """Forty requests with five bids each, dealt to ten shards; every request has a device of its own."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in B.bid_table(log(spark)).schema)
+    bids = spark.range(200).selectExpr("cast(id div 5 as string) actualDeviceId", "cast(id as double) actualBidPrice", "id actualNetworkId")
+    bids = spark.createDataFrame([], schema).unionByName(bids, allowMissingColumns=True)
+    rows = training_rows(bids, [], ["actualDeviceId"], "actualBidPrice")
+    fit_networks(rows, [], ["actualDeviceId"], NetworkShape((4,)), epochs=1, validation=0, rows_per_shard=20)
+    wanted = max(Path(shared_dir(spark), "bidsmith").glob("training-*/wanted"), key=lambda p: p.stat().st_mtime)
+    wanted = spark.read.parquet(str(wanted))
+    assert wanted.select("shard").distinct().count() > 5
+    assert wanted.where("part = 0").groupBy("key").count().where("count > 1").count() == 0
+
+
+def test_scored_rows_travel_in_packed_blocks(spark):
+    """A thousand rows with the same long text in each category."""
+    rows = spark.range(1000).selectExpr("'a' model", "array(cast(id as double)) dense", "array(repeat('x', 500), repeat('y', 500)) keys", "id mark", "id % 7 * 1.0D label")
+    model, _ = fit_networks(rows, ["p"], ["u", "v"], NetworkShape((4,)), epochs=1)
+    blocks, wanted, _ = model._blocks(rows, 400)
+    sizes = blocks.selectExpr("length(rows) size").collect()
+    assert len(sizes) >= 3 and sum(r.size for r in sizes) < 100_000
+    assert wanted.where("part = 0").count() == 2 * len(sizes)
+    assert model.predict(rows).count() == 1000
