@@ -59,3 +59,12 @@ def test_scored_rows_travel_in_packed_blocks(spark):
     assert len(sizes) >= 3 and sum(r.size for r in sizes) < 100_000
     assert wanted.where("part = 0").count() == 2 * len(sizes)
     assert model.predict(rows).count() == 1000
+
+
+def test_the_candidates_of_a_row_follow_each_other(spark):
+    rows = spark.range(60).selectExpr("'a' model", "array(cast(id as double)) dense", "array('x', concat('=', id % 5)) keys", "id mark", "id % 7 * 1.0D label")
+    model, _ = fit_networks(rows, ["p"], ["u", "v"], NetworkShape((4,)), epochs=1)
+    asked = rows.selectExpr("mark id", "model", "dense", "array(keys[0], null) keys", "mark")
+    found = model.predict_pairs(asked, spark.range(5).selectExpr("'a' model", "id v"), "v").collect()
+    assert len(found) == 300 and all(len({r.id for r in found[i:i + 5]}) == 1 for i in range(0, 300, 5))
+    assert {(r.id, r.v) for r in found} == {(i, v) for i in range(60) for v in range(5)}
