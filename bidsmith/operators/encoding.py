@@ -6,21 +6,26 @@ aggregate over the unpivoted (column, value) pairs, which is combined
 map-side, then ranked with distributed prefix sums, so a column with a
 billion distinct values never sits in one task.  The vocabulary stays a
 DataFrame; encoding joins it back, the most frequent values by a broadcast of
-bounded size and the rest by shuffling.  NULL, '' in `dealId`, and values absent from the vocabulary take
+bounded size.  The rest are looked up for whole blocks of rows, which travel packed
+and once, however many columns have rare values.  NULL, '' in `dealId`, and values absent from the vocabulary take
 the last position `k`, so every vector has exactly one 1.0 at width `k + 1`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from bidsmith.operators.packing import packed, tables, unpacked
 from bidsmith.operators.util import rows_before
-from bidsmith.session import job_dir
+from bidsmith.session import job_dir, stored
 
 # Encoded bid-table columns and the prefix of their one-hot vector, in output order.
 ENCODED_COLUMNS = [
@@ -69,6 +74,8 @@ PASSTHROUGH_COLUMNS = ["GDPRConsent", "dontTrack", "genderBool", "clearPrice", "
 BLANK_AS_NULL = ("dealId",)
 # The most frequent values of each column, broadcast to every task; rarer ones are joined by shuffling.
 COMMON_VALUES = 10_000
+# Rows whose rare values are looked up together, about.
+BLOCK_ROWS = 50_000
 
 
 def category_value(column: str) -> Column:
@@ -159,32 +166,61 @@ def unseen_values(split_df: DataFrame, columns: Sequence[tuple[str, str]] = ENCO
 
 
 def index_columns(df: DataFrame, vocab: DataFrame, sizes: dict[str, int],
-                  columns: Sequence[tuple[str, str]] = ENCODED_COLUMNS, common: int = COMMON_VALUES) -> DataFrame:
-    """Add `<prefix>__idx` (vocabulary position, `k` for NULL or unseen) for every encoded column.
+                  columns: Sequence[tuple[str, str]] = ENCODED_COLUMNS, common: int = COMMON_VALUES,
+                  keep: Sequence[str] | None = None) -> DataFrame:
+    """`keep` (all columns by default) and `<prefix>__idx` (vocabulary position, `k` for NULL or unseen) for every encoded column.
 
     Positions rise as values get rarer.  Those below `common` of all columns fit in one
-    broadcast table, which every column's join shares; only columns with more values are
-    joined again by shuffling, for the rows that hold one of the rarer values.
+    broadcast table, which every column's join shares; rarer values are looked up in blocks.
     """
+    keep = df.columns if keep is None else list(keep)
     out = df
     usual = F.broadcast(vocab.where(F.col("index") < common).select(
         F.concat_ws("=", "column", "value").alias("_key"), F.col("index").alias("_index")).coalesce(1))
     for c, p in columns:
         named = F.when(category_value(c).isNotNull(), F.concat_ws("=", F.lit(p), category_value(c)))
         out = out.join(usual.alias(f"{p}__u"), named == F.col(f"{p}__u._key"), "left")
-    # One projection names all positions.
-    out = out.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(f"{p}__u._index").alias(f"{p}__i") for _, p in columns])
-    for c, p in columns:
-        if sizes[p] > common:
-            side = vocab.where((F.col("column") == p) & (F.col("index") >= common)).select(
-                F.col("value").alias(f"{p}__k"), F.col("index").alias(f"{p}__j"))
-            # Rows that are done get keys that match nothing and spread over all tasks.
-            done = F.concat(F.lit("\0"), F.monotonically_increasing_id().cast("string"))
-            sought = F.when(F.col(f"{p}__i").isNull() & category_value(c).isNotNull(), category_value(c)).otherwise(done)
-            out = out.withColumn(f"{p}__s", sought).join(side, F.col(f"{p}__s") == F.col(f"{p}__k"), "left")
-            out = out.withColumn(f"{p}__i", F.coalesce(f"{p}__i", f"{p}__j")).drop(f"{p}__s", f"{p}__k", f"{p}__j")
-    positions = {f"{p}__idx": F.coalesce(F.col(f"{p}__i"), F.lit(sizes[p])).cast("int") for _, p in columns}
-    return out.withColumns(positions).drop(*[f"{p}__i" for _, p in columns])
+    # One projection names all positions, and the values that are still sought.
+    rare = [(c, p) for c, p in columns if sizes[p] > common]
+    out = out.select(*[F.col(f"`{c}`") for c in keep], *[F.col(f"{p}__u._index").alias(f"{p}__i") for _, p in columns],
+                     *[F.when(F.col(f"{p}__u._index").isNull(), category_value(c)).alias(f"{p}__s") for c, p in rare])
+    if rare:
+        out = _with_rare_positions(out, vocab.where(F.col("index") >= common), [p for _, p in rare])
+    return out.select(*[F.col(f"`{c}`") for c in keep],
+                      *[F.coalesce(F.col(f"{p}__i"), F.lit(sizes[p])).cast("int").alias(f"{p}__idx") for _, p in columns])
+
+
+def _with_rare_positions(rows: DataFrame, vocab: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    """Fill `<prefix>__i` where `<prefix>__s` holds a value of the vocabulary, and drop the latter.
+
+    Each block of rows asks once for every distinct value in it.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for held in tables(batches, BLOCK_ROWS):
+            sought = [(p, v) for p in prefixes for v in held.column(f"{p}__s").unique().drop_null().to_pylist()]
+            n = len(sought) + 1
+            yield pa.record_batch({
+                "block": pa.array([number] * n, pa.int64()), "column": pa.array([*(p for p, _ in sought), None], pa.string()),
+                "value": pa.array([*(v for _, v in sought), None], pa.string()),
+                "rows": pa.array([None] * (n - 1) + [packed(held)], pa.binary())})
+            number += 1
+
+    def fill(held: pa.Table, found: pa.Table) -> pa.Table:
+        table = unpacked(held.column("rows"))
+        for p in prefixes:
+            own = found.filter(pc.equal(found.column("_column"), p)).combine_chunks()
+            at = pc.index_in(table.column(f"{p}__s"), value_set=own.column("_value").combine_chunks())
+            place = table.schema.get_field_index(f"{p}__i")
+            table = table.set_column(place, f"{p}__i", pc.coalesce(table.column(place), own.column("_index").take(at)))
+        return table.select(filled.names)
+
+    # Block numbers depend on where a row lies, so they are written down before use.
+    blocks = stored(rows.mapInArrow(gather, "block long, column string, value string, rows binary"), "blocks")
+    found = blocks.where("rows IS NULL").select("block", "column", "value").join(vocab.select("column", "value", "index"), ["column", "value"])
+    filled = rows.drop(*[f"{p}__s" for p in prefixes]).schema
+    return blocks.where("rows IS NOT NULL").select("block", "rows").groupBy("block").cogroup(
+        found.toDF(*[f"_{c}" for c in found.columns]).groupBy("_block")).applyInArrow(fill, filled)
 
 
 def one_hot_vector(position: Column, width: int) -> Column:
@@ -216,10 +252,10 @@ class CategoryEncoder:
         metadata grows with the vocabulary.  `split_by` names a column that partitions the table;
         `shuffle` is the seed of a random order of its rows.
         """
-        rows = df
+        rows = index_columns(df, self.vocab, self.sizes, self.columns, keep=keep)
         if shuffle is not None:
             rows = rows.withColumn("_order", F.rand(shuffle)).repartition("_order").sortWithinPartitions("_order").drop("_order")
-        rows = index_columns(rows, self.vocab, self.sizes, self.columns).select(*keep, *[
+        rows = rows.select(*keep, *[
             one_hot_vector(F.col(f"{p}__idx"), self.sizes[p] + 1).alias(f"{p}_oneHotEncoded") for _, p in self.columns])
         writer = rows.write.mode("overwrite")
         (writer.partitionBy(split_by) if split_by else writer).parquet(path)

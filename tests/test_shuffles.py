@@ -5,6 +5,7 @@ from pathlib import Path
 from bidsmith.model.estimator import fit_networks, training_rows
 from bidsmith.model.network import NetworkShape
 from bidsmith.operators import bids as B
+from bidsmith.operators import encoding as E
 from bidsmith.operators.profile import drop_incomplete
 from bidsmith.schema import BID_TABLE_BID_DDL, BID_TABLE_INPUT_COLUMNS, log_read_schema
 from bidsmith.session import shared_dir
@@ -68,3 +69,14 @@ def test_the_candidates_of_a_row_follow_each_other(spark):
     found = model.predict_pairs(asked, spark.range(5).selectExpr("'a' model", "id v"), "v").collect()
     assert len(found) == 300 and all(len({r.id for r in found[i:i + 5]}) == 1 for i in range(0, 300, 5))
     assert {(r.id, r.v) for r in found} == {(i, v) for i in range(60) for v in range(5)}
+
+
+def test_rare_values_of_all_columns_share_one_shuffle_of_the_rows(spark):
+    columns = [(c, c) for c in "abc"]
+    df = spark.range(400).selectExpr("id", "concat('x', id % 90) a", "concat('y', id % 80) b", "if(id = 7, null, id % 70) c")
+    enc = E.CategoryEncoder.fit(df, columns)
+    places = {(r.column, r.value): r["index"] for r in enc.vocab.collect()}
+    found = E.index_columns(df, enc.vocab, enc.sizes, columns, common=5, keep=["id"])
+    assert plan(found).count("FlatMapCoGroupsInArrow") == 1 and found.columns == ["id", "a__idx", "b__idx", "c__idx"]
+    expected = {i: (places["a", f"x{i % 90}"], places["b", f"y{i % 80}"], 70 if i == 7 else places["c", str(i % 70)]) for i in range(400)}
+    assert {r.id: tuple(r)[1:] for r in found.collect()} == expected
