@@ -14,6 +14,7 @@ request travels once, not once for each bid; equal bids are merged where they la
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,9 @@ EXCLUDED_STATUSES = ("BidNetworkOutOptimization", "DemandQpsThrottling")
 # Request features that place equal requests together; prices are left out, as 0.0 equals -0.0.
 PLACING_COLUMNS = [c for c in REQUEST_FEATURE_COLUMNS if c not in ("clearPrice", "floorPrice")]
 
+# Requests whose bids one task merges, about; a task keeps all their distinct bids in memory.
+REQUESTS_PER_TASK = 50_000
+
 WINNER_COLUMNS = ["winnerBidderGroup", "adNetworkId", "winBid", "extractedCampaignId", "creativeId", "seatId"]
 
 
@@ -206,12 +210,14 @@ def bid_rows(
     statuses: Sequence[str] = EXCLUDED_STATUSES,
     keep: Sequence[str] = (),
     together: bool = False,
+    log_rows: int | None = None,
 ) -> DataFrame:
     """Winning and losing rows of every ad request from one scan, repeats kept.
 
     `keep` carries further log columns (such as the record's offset) onto every row.  With
     `together`, requests with equal features are first brought to the same task.  Equal rows
     then lie together too, and can be merged without sending each bid with all its features.
+    A large log, whose number of rows is given as `log_rows`, is spread over more tasks.
     """
     feats = request_features(log, keep=["bids", *keep])
     winner = F.when(_is_winner(groups, formats), F.array(_winner_bid())).otherwise(
@@ -223,7 +229,9 @@ def bid_rows(
         _loser_bid,
     )
     if together:
-        feats = feats.select(*REQUEST_FEATURE_COLUMNS, *keep, F.concat(winner, losers).alias("_bids")).repartition(*PLACING_COLUMNS)
+        tasks = ceil((log_rows or 0) / REQUESTS_PER_TASK)
+        more = [tasks] if tasks > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+        feats = feats.select(*REQUEST_FEATURE_COLUMNS, *keep, F.concat(winner, losers).alias("_bids")).repartition(*more, *PLACING_COLUMNS)
         return feats.select(*REQUEST_FEATURE_COLUMNS, *keep, F.inline("_bids"))
     return feats.select(*REQUEST_FEATURE_COLUMNS, *keep, F.inline(F.concat(winner, losers)))
 

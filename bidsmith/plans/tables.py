@@ -21,7 +21,7 @@ def bid_input(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bid_table(spark: SparkSession, root: str) -> DataFrame:
-    return B.bid_table(bid_input(spark, root))
+    return B.bid_table(bid_input(spark, root), log_rows=auction_log(spark, root, ["day"]).count())
 
 
 def ad_networks(spark: SparkSession, root: str) -> DataFrame:

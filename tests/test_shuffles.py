@@ -71,6 +71,12 @@ def test_the_candidates_of_a_row_follow_each_other(spark):
     assert {(r.id, r.v) for r in found} == {(i, v) for i in range(60) for v in range(5)}
 
 
+def test_a_large_log_is_merged_in_more_tasks(spark):
+    large, small = (B.bid_table(log(spark), log_rows=n) for n in (1_000_000, 4))
+    assert plan(large).count("Exchange") == 1 and large.rdd.getNumPartitions() == 20
+    assert small.rdd.getNumPartitions() <= 8 and large.count() == small.count() == 6
+
+
 def test_rare_values_of_all_columns_share_one_shuffle_of_the_rows(spark):
     columns = [(c, c) for c in "abc"]
     df = spark.range(400).selectExpr("id", "concat('x', id % 90) a", "concat('y', id % 80) b", "if(id = 7, null, id % 70) c")
