@@ -52,13 +52,13 @@ def bid_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
     return funnel_counts(T.bid_input(spark, root))
 
 
-def funnel_counts(log: DataFrame) -> DataFrame:
+def funnel_counts(log: DataFrame, size: int | None = None) -> DataFrame:
     """Stage counts of the bid-table build over any log.
 
     All request-level counts come from one aggregate over the scan: the number
     of winning rows, array elements and kept losing bids of each request are
     computed as columns and summed.  Only the distinct bid rows need the full
-    flatten and its shuffle.
+    flatten and its shuffle.  `size` is the log's number of rows, if known.
     """
     from bidsmith.operators.bids import EXCLUDED_STATUSES, MEDIATION_NETWORKS, WINNER_FORMATS, WINNER_GROUPS
     from bidsmith.functions.codes import response_status_code
@@ -86,7 +86,7 @@ def funnel_counts(log: DataFrame) -> DataFrame:
         F.sum(n_null).alias("losing_null_status"),
     )
     log_rows = log.agg(F.count(F.lit(1)).alias("log_rows"))
-    bid_rows = B.bid_table(log).agg(F.count(F.lit(1)).alias("bid_rows"))
+    bid_rows = B.bid_table(log, log_rows=size).agg(F.count(F.lit(1)).alias("bid_rows"))
     parts = [
         (log_rows, ["log_rows"]),
         (per_request, ["ad_requests", "ad_requests_without_bids", "winning_bids", "bid_elements", "losing_bids",
