@@ -86,3 +86,13 @@ def test_rare_values_of_all_columns_share_one_shuffle_of_the_rows(spark):
     assert plan(found).count("FlatMapCoGroupsInArrow") == 1 and found.columns == ["id", "a__idx", "b__idx", "c__idx"]
     expected = {i: (places["a", f"x{i % 90}"], places["b", f"y{i % 80}"], 70 if i == 7 else places["c", str(i % 70)]) for i in range(400)}
     assert {r.id: tuple(r)[1:] for r in found.collect()} == expected
+
+
+def test_shards_travel_packed_and_untrained_networks_need_none(spark):
+    rows = spark.range(300).selectExpr("'a' model", "array(cast(id as double)) dense", "array(concat('=', id % 9)) keys", "id mark", "id % 7 * 1.0D label")
+    for epochs in (1, 0):
+        model, history = fit_networks(rows, ["p"], ["u"], NetworkShape((4,)), epochs=epochs, rows_per_shard=100)
+        folder = max(Path(shared_dir(spark), "bidsmith").glob("training-*"), key=lambda p: p.stat().st_mtime)
+        assert (folder / "packed").exists() == bool(epochs) and history.count() == epochs
+        assert model.params.where("part = 0").count() == 9 and model.predict(rows).count() == 300
+    assert spark.read.parquet(str(sorted(Path(shared_dir(spark), "bidsmith").glob("training-*/packed"), key=lambda p: p.stat().st_mtime)[-1])).count() == 3
