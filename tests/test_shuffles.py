@@ -96,3 +96,14 @@ def test_shards_travel_packed_and_untrained_networks_need_none(spark):
         assert (folder / "packed").exists() == bool(epochs) and history.count() == epochs
         assert model.params.where("part = 0").count() == 9 and model.predict(rows).count() == 300
     assert spark.read.parquet(str(sorted(Path(shared_dir(spark), "bidsmith").glob("training-*/packed"), key=lambda p: p.stat().st_mtime)[-1])).count() == 3
+
+
+def test_averaged_parameters_name_the_shards_that_use_them(spark):
+    """The next round then needs no join: "=0" to "=4" are met by many shards, "=x0" and so on by one."""
+    rows = spark.range(300).selectExpr("'a' model", "array(cast(id as double)) dense", "array(concat('=', id % 5), concat('=x', id)) keys", "id mark", "id % 7 * 1.0D label")
+    fit_networks(rows, ["p"], ["u", "v"], NetworkShape((4,)), epochs=3, rows_per_shard=100, round_epochs=1)
+    folder = max(Path(shared_dir(spark), "bidsmith").glob("training-*"), key=lambda p: p.stat().st_mtime)
+    wanted = {(r.part, r.key, r.shard, r.uses) for r in spark.read.parquet(str(folder / "wanted")).collect()}
+    for k in range(3):
+        merged = spark.read.parquet(str(folder / f"round={k}")).where("part >= -1").selectExpr("part", "key", "inline(users)")
+        assert {(r.part, r.key, r.shard, r.uses) for r in merged.collect()} == wanted and merged.count() == len(wanted)
