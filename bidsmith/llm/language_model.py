@@ -39,6 +39,12 @@ def canonical(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + END
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Distinct keys in order; sorting takes a fraction of the time of `np.unique`, which hashes them first."""
+    keys = np.sort(keys)
+    return keys[np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]])]
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -170,7 +176,7 @@ def _score(table: pa.Table, weights: pa.Table, buckets: int) -> np.ndarray:
         arcs, length = _arcs(part)
         arcs, place = np.unique(arcs, return_inverse=True)
         parts.append((arcs, place.astype(np.int32), length))
-    arcs = np.unique(np.concatenate([x[0] for x in parts]))
+    arcs = _distinct(np.concatenate([x[0] for x in parts]))
     weights = weights.sort_by("bucket")
     logs = np.empty(len(arcs), np.float32)
     logs[_deal(arcs, buckets)[0]] = np.concatenate([

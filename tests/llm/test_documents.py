@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from bidsmith.llm.decontaminate import benchmark_hits
 from bidsmith.llm.language_id import identify_language
-from bidsmith.llm.language_model import BACKOFF, ORDER, score_documents
+from bidsmith.llm.language_model import BACKOFF, ORDER, _distinct, score_documents
 from bidsmith.llm.passages import COVERS, remove_repeated_passages
 from bidsmith.llm.personal_data import replace_personal_data
 from bidsmith.llm.simhash import fingerprint, near_duplicates
@@ -242,3 +243,8 @@ def test_other_numbers_stay(spark):
 
 def test_personal_data_of_no_rows(spark):
     assert replace_personal_data(spark.createDataFrame([], "doc_id long, text string"), "key").count() == 0
+
+
+def test_distinct_arcs_stand_in_order():
+    assert _distinct(np.array([7, -2, 7, 1 << 60, -2])).tolist() == [-2, 7, 1 << 60]
+    assert _distinct(np.zeros(0, np.int64)).tolist() == []
